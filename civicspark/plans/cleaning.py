@@ -22,11 +22,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.catalog import (
     COLLISIONS_SPEC,
+    RAW_TABLES,
     REQUESTS_SPEC,
     TRAFFIC_SPEC,
     Check,
@@ -38,6 +39,8 @@ from civicspark.functions.parsing import parse_date, parse_double, parse_int, pa
 from civicspark.operators.conform import conform, normalize_headers, require_columns
 from civicspark.operators.dedup import distinct_rows, keep_one_per_key
 from civicspark.sources.sinks import write_table
+from civicspark.storage import fresh_dir
+from civicspark.tables import read_table
 
 
 def typed_rows(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
@@ -233,12 +236,23 @@ def _asc(cols) -> str:
     return ", ".join(f"{c} ASC NULLS LAST" for c in cols)
 
 
-REQUEST_TYPED_SQL = f"""
+def clean_requests_ctes(source: str = "service_requests") -> str:
+    """Common table expressions ending in ``clean_requests`` over ``source``."""
+    return f"""{_REQUEST_TYPED_SQL.replace("{source}", source)},{REQUEST_VALID_SQL},
+clean_requests AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY closed_date DESC NULLS LAST,
+           created_date ASC NULLS LAST, {_asc(_REQUEST_TIEBREAK)}) AS rn
+    FROM req_valid) WHERE rn = 1
+)"""
+
+
+_REQUEST_TYPED_SQL = f"""
 req_typed AS (
   SELECT unique_key, {_ts_sql('created_date')} AS created_date, {_ts_sql('closed_date')} AS closed_date,
          agency, complaint_type, descriptor, status, borough,
          {_double_sql('latitude')} AS latitude, {_double_sql('longitude')} AS longitude, city, zip_code
-  FROM service_requests
+  FROM {{source}}
 )"""
 
 REQUEST_VALID_SQL = f"""
@@ -256,13 +270,7 @@ _REQUEST_TIEBREAK = [c for c in REQUEST_OUTPUT_COLUMNS if c not in ("unique_key"
 
 # Cleaned service requests: one row per unique_key, survivor by latest
 # closing, earliest opening, then the other columns.
-CLEAN_REQUESTS_CTES = f"""{REQUEST_TYPED_SQL},{REQUEST_VALID_SQL},
-clean_requests AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY closed_date DESC NULLS LAST,
-           created_date ASC NULLS LAST, {_asc(_REQUEST_TIEBREAK)}) AS rn
-    FROM req_valid) WHERE rn = 1
-)"""
+CLEAN_REQUESTS_CTES = clean_requests_ctes("service_requests")
 
 CLEAN_REQUESTS_SQL = f"WITH {CLEAN_REQUESTS_CTES} SELECT * FROM clean_requests"
 
@@ -312,16 +320,23 @@ clean_collisions AS (
 CLEAN_COLLISIONS_SQL = f"WITH {CLEAN_COLLISIONS_CTES} SELECT * FROM clean_collisions"
 
 
-def run_clean_requests_lazy(spark, data_dir):
-    from civicspark.tables import read_table
-    return clean_requests(read_table(spark, data_dir, "service_requests"))
+
+def _write_and_read(spark: SparkSession, data_dir: str, spec: CleaningSpec) -> DataFrame:
+    raw = read_table(spark, data_dir, RAW_TABLES[spec.dataset])
+    table = write_cleaned(raw, spec, fresh_dir(spark, f"clean-{spec.dataset}"))
+    return spark.read.parquet(table.path)
+
+
+def run_clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ``service_requests`` into a written table and return it."""
+    return _write_and_read(spark, data_dir, REQUESTS_SPEC)
 
 
-def run_clean_traffic_lazy(spark, data_dir):
-    from civicspark.tables import read_table
-    return clean_traffic(read_table(spark, data_dir, "traffic_counts"))
+def run_clean_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ``traffic_counts`` into a written table and return it."""
+    return _write_and_read(spark, data_dir, TRAFFIC_SPEC)
 
 
-def run_clean_collisions_lazy(spark, data_dir):
-    from civicspark.tables import read_table
-    return clean_collisions(read_table(spark, data_dir, "collisions"))
+def run_clean_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ``collisions`` into a written table and return it."""
+    return _write_and_read(spark, data_dir, COLLISIONS_SPEC)
