@@ -176,21 +176,21 @@ def _trimmed(c: str) -> str:
     return f"trim({c}, ' ')"
 
 
-def _ts_sql(c: str) -> str:
+def timestamp_sql(c: str) -> str:
     from civicspark.functions.parsing import ISO_DATETIME_PATTERN
 
     t = _trimmed(c)
     return f"CASE WHEN regexp_full_match({t}, '{ISO_DATETIME_PATTERN}') THEN TRY_CAST({t} AS TIMESTAMP) END"
 
 
-def _double_sql(c: str) -> str:
+def double_sql(c: str) -> str:
     from civicspark.functions.parsing import DECIMAL_PATTERN
 
     t = _trimmed(c)
     return f"CASE WHEN regexp_full_match({t}, '{DECIMAL_PATTERN}') THEN TRY_CAST({t} AS DOUBLE) END"
 
 
-def _int_sql(c: str) -> str:
+def integer_sql(c: str) -> str:
     from civicspark.functions.parsing import DECIMAL_PATTERN, INTEGER_PART_PATTERN
 
     t = _trimmed(c)
@@ -249,9 +249,9 @@ clean_requests AS (
 
 _REQUEST_TYPED_SQL = f"""
 req_typed AS (
-  SELECT unique_key, {_ts_sql('created_date')} AS created_date, {_ts_sql('closed_date')} AS closed_date,
+  SELECT unique_key, {timestamp_sql('created_date')} AS created_date, {timestamp_sql('closed_date')} AS closed_date,
          agency, complaint_type, descriptor, status, borough,
-         {_double_sql('latitude')} AS latitude, {_double_sql('longitude')} AS longitude, city, zip_code
+         {double_sql('latitude')} AS latitude, {double_sql('longitude')} AS longitude, city, zip_code
   FROM {{source}}
 )"""
 
@@ -279,8 +279,8 @@ CLEAN_TRAFFIC_CTES = f"""
 trf_typed AS (
   SELECT ID AS id, Yr AS yr, M AS m, D AS d, HH AS hh, MM AS mm, Vol AS vol, Boro AS boro,
          Direction AS direction, fromSt AS fromst, toSt AS tost,
-         {_int_sql('Vol')} AS volume, {_int_sql('Yr')} AS year, {_int_sql('M')} AS month,
-         {_int_sql('D')} AS day, {_int_sql('HH')} AS hour
+         {integer_sql('Vol')} AS volume, {integer_sql('Yr')} AS year, {integer_sql('M')} AS month,
+         {integer_sql('D')} AS day, {integer_sql('HH')} AS hour
   FROM traffic_counts
 ),
 clean_traffic AS (
@@ -291,8 +291,8 @@ clean_traffic AS (
 CLEAN_TRAFFIC_SQL = f"WITH {CLEAN_TRAFFIC_CTES} SELECT * FROM clean_traffic"
 
 _COLLISION_TYPED = ", ".join(
-    f"CAST({_ts_sql(c)} AS DATE) AS {c}" if c == "crash_date"
-    else f"{_double_sql(c)} AS {c}" if c in ("latitude", "longitude")
+    f"CAST({timestamp_sql(c)} AS DATE) AS {c}" if c == "crash_date"
+    else f"{double_sql(c)} AS {c}" if c in ("latitude", "longitude")
     else c
     for c in COLLISION_INPUT_COLUMNS
 )
@@ -301,8 +301,8 @@ _COLLISION_TYPED = ", ".join(
 CLEAN_COLLISIONS_CTES = f"""
 col_typed AS (
   SELECT {_COLLISION_TYPED},
-         {_int_sql('number_of_persons_injured')} AS persons_injured,
-         {_int_sql('number_of_persons_killed')} AS persons_killed
+         {integer_sql('number_of_persons_injured')} AS persons_injured,
+         {integer_sql('number_of_persons_killed')} AS persons_killed
   FROM collisions
 ),
 col_valid AS (

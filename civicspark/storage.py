@@ -14,6 +14,7 @@ table needs no delete of a caller's path.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,15 +56,21 @@ def write_marker(spark: SparkSession, path: str, name: str = MARKER) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
-    Jobs that write intermediate tables need one of them to be set.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. On a
+    cluster one of them must be set. A single-machine session (``local``
+    master) without either gets a new temporary folder as its checkpoint
+    folder, since there every task sees the same disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running jobs that write tables"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared work folder: set spark.checkpoint.dir or call "
+                "SparkContext.setCheckpointDir before running jobs that write tables"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="civicspark-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
