@@ -53,3 +53,52 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows removed; NULL equals NULL. Map-side partial
     aggregation drops repeats before the shuffle."""
     return df.distinct()
+
+
+def _micros(c: Column) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp, with no zone applied."""
+    return F.unix_timestamp(c) * F.lit(1_000_000) + F.date_format(c, "SSSSSS").cast("long")
+
+
+def order_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) -> list[Column]:
+    """The survivor order of ``survivor_order`` as non-null sortable columns.
+
+    Each ordered column becomes a NULL flag (NULLs last) and a value with
+    NULLs replaced, negated for descending numeric and time columns. Comparing
+    the resulting tuples field by field, in Spark (struct ordering) or in
+    Python (tuple ordering), gives the same order as the window.
+    """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    direction = dict(first)
+    names = [c for c, _ in first] + [
+        c for c in _orderable(df) if c not in direction and c != key
+    ]
+    cols: list[Column] = []
+    for i, name in enumerate(names):
+        c, t, desc = F.col(name), types[name], direction.get(name) == "desc"
+        if t.startswith("timestamp"):
+            value = F.coalesce(_micros(c), F.lit(0).cast("long"))
+        elif t == "date":
+            value = F.coalesce(F.datediff(c, F.lit("1970-01-01").cast("date")), F.lit(0))
+        elif t == "boolean":
+            value = F.coalesce(c.cast("int"), F.lit(0))
+        elif t == "string":
+            if desc:
+                raise ValueError(f"descending order on text column {name!r} is not supported")
+            value = F.coalesce(c, F.lit(""))
+        else:
+            value = F.coalesce(c, F.lit(0).cast(t))
+        if desc:
+            value = -value
+        cols += [c.isNull().cast("int").alias(f"_n{i}"), value.alias(f"_v{i}")]
+    return cols
+
+
+def best_per_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """One row per ``key`` by the survivor order, as an aggregation.
+
+    ``min`` over a struct of the order key and the row: usable in streaming
+    aggregations, where the state keeps only the current best row per key.
+    """
+    best = F.min(F.struct(*order_key(df, key, first), F.struct(*df.columns).alias("_row")))
+    return df.groupBy(key).agg(best.alias("_best")).select("_best._row.*")
