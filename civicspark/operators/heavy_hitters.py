@@ -1,0 +1,94 @@
+"""Approximate most frequent values with a bounded count error.
+
+Misra-Gries summaries are mergeable: each input partition reduces its values
+to at most ``k`` counters with ``mapInPandas`` (vectorised value counts, then
+the Misra-Gries reduction whenever the summary grows past ``4k``), the
+summaries are added up with an ordinary Spark aggregation, and one final
+reduction subtracts the ``(k+1)``-th largest summed counter. Every estimate
+is at most the exact count and at least the exact count minus ``N / (k+1)``
+for ``N`` input rows, so ``k = ceil(1 / eps)`` bounds the error by
+``eps * N``. Memory per task is O(k) whatever the number of distinct values,
+and no value's rows are ever gathered in one place.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from civicspark.storage import work_root
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count, drop the rest."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {v: c - cut for v, c in counts.items() if c > cut}
+
+
+def _summaries(column: str, k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        nulls = 0
+        for pdf in batches:
+            values = pdf[column]
+            nulls += int(values.isna().sum())
+            for v, c in values.dropna().value_counts().items():
+                counts[v] = counts.get(v, 0) + int(c)
+            if len(counts) + 1 > 4 * k:
+                counts = _reduce(_with_null(counts, nulls), k)
+                nulls = counts.pop(None, 0)
+        counts = _reduce(_with_null(counts, nulls), k)
+        yield pd.DataFrame({column: list(counts), "count": [int(c) for c in counts.values()]})
+
+    return summarize
+
+
+def _with_null(counts: dict, nulls: int) -> dict:
+    if nulls:
+        counts = dict(counts)
+        counts[None] = counts.get(None, 0) + nulls
+    return counts
+
+
+def counter_budget(eps: float) -> int:
+    """Counters per summary for a count error of at most ``eps * N``."""
+    return math.ceil(1.0 / eps)
+
+
+def heavy_hitters(df: DataFrame, column: str, eps: float = 0.001) -> DataFrame:
+    """``(column, approx_count)`` for every value whose estimated count is
+    positive: all values with exact count above ``eps * N`` are present, and
+    each estimate lies in ``[exact - eps * N, exact]``. NULL is a value."""
+    k = counter_budget(eps)
+    field = df.schema[column]
+    schema = StructType([StructField(column, field.dataType), StructField("count", LongType())])
+    partial = df.select(column).mapInPandas(_summaries(column, k), schema)
+    # The merged summaries (at most k rows per input partition) are read twice;
+    # a reliable checkpoint keeps the input from being scanned again.
+    work_root(df.sparkSession)
+    summed = partial.groupBy(column).agg(F.sum("count").alias("count")).checkpoint()
+    cut_rows = summed.orderBy(F.col("count").desc()).limit(k + 1).collect()
+    cut = cut_rows[k]["count"] if len(cut_rows) > k else 0
+    return summed.select(column, (F.col("count") - F.lit(cut)).alias("approx_count")).where(
+        F.col("approx_count") > 0
+    )
+
+
+def top_k_approx(df: DataFrame, column: str, k: int, eps: float = 0.001) -> DataFrame:
+    """The ``k`` values with the largest estimated counts (ties: smaller value
+    first, NULL last): each returned value's exact count is at least the exact
+    k-th largest count minus ``eps * N``, and every value above it plus
+    ``eps * N`` is returned."""
+    hitters = heavy_hitters(df, column, eps)
+    return hitters.orderBy(F.col("approx_count").desc(), F.col(column).asc_nulls_last()).limit(k)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civicspark.functions.numeric import round_half_up_ratio, round_half_up_sql
 from civicspark.operators.filters import range_filter
+from civicspark.operators.heavy_hitters import top_k_approx
 from civicspark.operators.summaries import counts, top_k, with_rank
 from civicspark.plans.cleaning import CLEAN_REQUESTS_CTES, clean_requests
 from civicspark.tables import read_table
@@ -93,6 +94,13 @@ def resolution_quantiles_approx(
     ).orderBy(F.col("agency").asc_nulls_last())
 
 
+def top_request_types_approx(clean: DataFrame, n: int = 15, eps: float = 0.001) -> DataFrame:
+    """The ``n`` most frequent complaint types from mergeable Misra-Gries
+    summaries, for inputs with too many distinct types to count exactly;
+    ``approx_count`` is within ``eps`` times the row count of the exact count."""
+    return top_k_approx(clean, "complaint_type", n, eps)
+
+
 def cleaned_requests_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_requests(read_table(spark, data_dir, "service_requests"))
 
@@ -121,6 +129,10 @@ def run_request_types_distinct_approx(spark: SparkSession, data_dir: str) -> Dat
     return request_types_distinct_approx(cleaned_requests_from(spark, data_dir))
 
 
+def run_top_request_types_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_request_types_approx(cleaned_requests_from(spark, data_dir))
+
+
 def run_resolution_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution_quantiles_approx(cleaned_requests_from(spark, data_dir))
 

@@ -71,6 +71,8 @@ def work_root(spark: SparkSession) -> str:
             )
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="civicspark-"))
         root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -54,10 +54,6 @@ def current_requests(spark: SparkSession, changes_root: str, schema) -> DataFram
     return keep_one_per_key(changes, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor)
 
 
-def _plain(v):
-    return v.item() if hasattr(v, "item") else v
-
-
 def _borough_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per request key: +1/-1 changes of the borough of its current survivor.
 
@@ -69,9 +65,9 @@ def _borough_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     for pdf in batches:
         if pdf.empty:
             continue
-        order_cols = [c for c in pdf.columns if c.startswith(("_n", "_v"))]
-        top = pdf.sort_values(order_cols, kind="mergesort").iloc[0]
-        candidate = tuple(_plain(top[c]) for c in order_cols) + (_plain(top["borough"]),)
+        cols = [c for c in pdf.columns if c.startswith(("_n", "_v"))] + ["borough"]
+        rows = zip(*(pdf[c].tolist() for c in cols))
+        candidate = min(rows, key=lambda r: r[:-1])
         if best is None or candidate[:-1] < best[:-1]:
             best = candidate
     if best is None or best == old:
