@@ -94,6 +94,76 @@ def order_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) ->
     return cols
 
 
+_SIGN_BIT = -(2**63)
+_NOT_NULL, _NULL = bytearray(b"\x00"), bytearray(b"\x01")
+
+
+def _sortable_long(value: Column) -> Column:
+    """Eight big-endian bytes whose unsigned order is the signed order of ``value``."""
+    return F.unhex(F.lpad(F.hex(value.bitwiseXOR(F.lit(_SIGN_BIT))), 16, "0"))
+
+
+def _sortable_text(value: Column) -> Column:
+    """UTF-8 bytes, NUL escaped as NUL 0x01 and terminated by NUL NUL, so that
+    concatenations compare field by field like the texts themselves."""
+    escaped = F.replace(value, F.lit("\u0000"), F.lit("\u0000\u0001"))
+    return F.encode(F.concat(escaped, F.lit("\u0000\u0000")), "UTF-8")
+
+
+def compact_order_key(
+    df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()
+) -> list[Column]:
+    """The survivor order of ``survivor_order`` in a few comparable columns.
+
+    Runs of consecutive non-floating fields are packed into one binary column
+    whose unsigned byte order is the field-by-field order (NULLs last); each
+    floating field becomes a flag (0 value, 1 NaN, 2 NULL, as Spark orders
+    them) and its value. Comparing the columns as a Python tuple gives the
+    window's order with a fraction of the columns of ``order_key``.
+    """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    direction = dict(first)
+    names = [c for c, _ in first] + [
+        c for c in _orderable(df) if c not in direction and c != key
+    ]
+    cols: list[Column] = []
+    run: list[Column] = []
+
+    def close_run() -> None:
+        if run:
+            cols.append(F.concat(*run).alias(f"_k{len(cols)}"))
+            run.clear()
+
+    for name in names:
+        c, t, desc = F.col(name), types[name], direction.get(name) == "desc"
+        if t in ("double", "float"):
+            if desc:
+                raise ValueError(f"descending order on floating column {name!r} is not supported")
+            close_run()
+            flag = F.when(c.isNull(), 2).when(F.isnan(c), 1).otherwise(0)
+            cols.append(flag.alias(f"_k{len(cols)}"))
+            cols.append(F.when(flag == 0, c.cast("double")).otherwise(0.0).alias(f"_k{len(cols)}"))
+            continue
+        if t == "string":
+            if desc:
+                raise ValueError(f"descending order on text column {name!r} is not supported")
+            value = _sortable_text(c)
+        else:
+            if t.startswith("timestamp"):
+                number = _micros(c)
+            elif t == "date":
+                number = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
+            elif t in ("boolean", "tinyint", "smallint", "int", "bigint"):
+                number = c.cast("long")
+            else:
+                raise ValueError(f"column {name!r} of type {t} has no compact order")
+            # Descending: the bitwise complement reverses the signed order.
+            value = _sortable_long(F.bitwise_not(number) if desc else number)
+        run.append(F.when(c.isNull(), F.lit(_NULL)).otherwise(F.concat(F.lit(_NOT_NULL), value)))
+    close_run()
+    return cols
+
+
 def best_per_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """One row per ``key`` by the survivor order, as an aggregation.
 

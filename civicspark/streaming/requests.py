@@ -13,8 +13,8 @@ update mode; each micro-batch emits the new current rows of the keys it
 touched, appended to a change folder. The cleaned table is read from it by
 taking, per key, the best row again, which is idempotent under replays.
 
-``requests_by_borough_stream`` tracks, per key, the current survivor's order
-key and borough with ``applyInPandasWithState``. When a key first appears it
+``requests_by_borough_stream`` tracks, per key, the current survivor's
+compact order key (a few sortable columns built by Spark) and borough with ``applyInPandasWithState``. When a key first appears it
 emits +1 for its borough; when a better row moves it to another borough it
 emits -1 and +1. A running sum of those changes per borough is the count of
 current requests per borough.
@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from civicspark.catalog import REQUESTS_SPEC
-from civicspark.operators.dedup import best_per_key, keep_one_per_key, order_key
+from civicspark.operators.dedup import best_per_key, compact_order_key, keep_one_per_key
 from civicspark.plans.cleaning import valid_rows
 from civicspark.streaming.sinks import read_batches, read_last_batch
 
@@ -54,19 +54,35 @@ def current_requests(spark: SparkSession, changes_root: str, schema) -> DataFram
     return keep_one_per_key(changes, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor)
 
 
+# Output frames are immutable once yielded, so one frame per change is reused
+# instead of building a new pandas frame for every request key.
+_CHANGE_FRAMES: dict[tuple, pd.DataFrame] = {}
+
+
+def _change_frame(old_borough, new_borough, first: bool) -> pd.DataFrame:
+    key = (first, old_borough, new_borough)
+    frame = _CHANGE_FRAMES.get(key)
+    if frame is None:
+        if first:
+            frame = pd.DataFrame({"borough": [new_borough], "delta": [1]})
+        else:
+            frame = pd.DataFrame({"borough": [old_borough, new_borough], "delta": [-1, 1]})
+        _CHANGE_FRAMES[key] = frame
+    return frame
+
+
 def _borough_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per request key: +1/-1 changes of the borough of its current survivor.
 
-    The state holds the survivor's order key and borough; rows compare by
-    their order key tuples, as the batch survivor order does.
+    The state holds the survivor's compact order key and borough; candidate
+    rows compare by their order key tuples, as the batch survivor order does.
     """
     old = tuple(state.get) if state.exists else None
     best = old
     for pdf in batches:
         if pdf.empty:
             continue
-        cols = [c for c in pdf.columns if c.startswith(("_n", "_v"))] + ["borough"]
-        rows = zip(*(pdf[c].tolist() for c in cols))
+        rows = zip(*(pdf[c].tolist() for c in pdf.columns[1:]))
         candidate = min(rows, key=lambda r: r[:-1])
         if best is None or candidate[:-1] < best[:-1]:
             best = candidate
@@ -74,15 +90,15 @@ def _borough_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
         return
     state.update(best)
     if old is None:
-        yield pd.DataFrame({"borough": [best[-1]], "delta": [1]})
+        yield _change_frame(None, best[-1], True)
     elif old[-1] != best[-1]:
-        yield pd.DataFrame({"borough": [old[-1], best[-1]], "delta": [-1, 1]})
+        yield _change_frame(old[-1], best[-1], False)
 
 
 def requests_by_borough_stream(raw: DataFrame) -> DataFrame:
     """Streaming count of current requests per canonical borough."""
     valid = valid_rows(raw, REQUESTS_SPEC)
-    keys = order_key(valid, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor)
+    keys = compact_order_key(valid, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor)
     tracked = valid.select(REQUESTS_SPEC.key, *keys, "borough")
     state_fields = [
         StructField(f.name, f.dataType) for f in tracked.schema.fields if f.name != REQUESTS_SPEC.key
