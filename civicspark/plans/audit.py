@@ -6,16 +6,20 @@ no extra pass over the data.
 
 ``rejected_rows`` gives every raw row a cleaner drops, with the first reason
 that applies: a failed validity check of the spec, or ``duplicate`` for rows
-removed by deduplication. Duplicates are found as the multiset difference
-between valid rows and survivors (``exceptAll``), an aggregation over whole
-rows with map-side partial counting; no key's rows are gathered in one task.
+removed by deduplication. Each distinct dropped record is stored once with
+its number of dropped copies (``rows``), so a group of identical copies, however
+large, is one aggregated row and never has to be rebuilt copy by copy in one
+task. Duplicates are the multiset difference between valid rows and
+survivors, computed as a join of two aggregates on the whole record: valid
+copies per record minus survivors per record. Both aggregations combine
+map-side, and after them each record is a single row on each side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.catalog import RAW_TABLES, SPECS, CleaningSpec
@@ -37,7 +41,7 @@ from civicspark.tables import read_table
 
 DATASET_ORDER = ("311_requests", "traffic_volume", "collisions")
 
-REJECTS_SCHEMA = "dataset string, reason string, record string"
+REJECTS_SCHEMA = "dataset string, reason string, record string, rows bigint"
 
 
 def stage_table(spark: SparkSession, tables: Iterable[CleanedTable]) -> DataFrame:
@@ -48,29 +52,47 @@ def stage_table(spark: SparkSession, tables: Iterable[CleanedTable]) -> DataFram
     return spark.createDataFrame(rows, "dataset string, stage string, row_count bigint")
 
 
+def _as_record(df: DataFrame) -> Column:
+    return F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+
+
 def rejected_rows(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
-    """``(dataset, reason, record)`` for every row the cleaner drops; ``record``
-    is the row as JSON (NULL fields included)."""
+    """``(dataset, reason, record, rows)`` for the rows the cleaner drops:
+    ``record`` is the row as JSON (NULL fields included), ``rows`` the number
+    of dropped copies of it."""
     typed = typed_rows(raw, spec).withColumn("_reason", first_failure(spec))
-    fields = [c for c in typed.columns if c != "_reason"]
-    invalid = typed.where(F.col("_reason").isNotNull()).select(
-        F.lit(spec.dataset).alias("dataset"),
-        F.col("_reason").alias("reason"),
-        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"),
+    fields = typed.drop("_reason")
+    invalid = (
+        typed.where(F.col("_reason").isNotNull())
+        .select(F.col("_reason").alias("reason"), _as_record(fields).alias("record"))
+        .groupBy("reason", "record")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
     valid = derive(typed.where(F.col("_reason").isNull()).drop("_reason"), spec)
-    losers = valid.exceptAll(deduplicate(valid, spec))
-    duplicates = losers.select(
-        F.lit(spec.dataset).alias("dataset"),
-        F.lit("duplicate").alias("reason"),
-        F.to_json(F.struct(*losers.columns), {"ignoreNullFields": "false"}).alias("record"),
+    survivors = deduplicate(valid, spec)
+    valid_copies = valid.select(_as_record(valid).alias("record")).groupBy("record").agg(
+        F.count(F.lit(1)).alias("_valid")
+    )
+    kept_copies = survivors.select(_as_record(survivors).alias("record")).groupBy("record").agg(
+        F.count(F.lit(1)).alias("_kept")
+    )
+    duplicates = (
+        valid_copies.join(kept_copies, "record", "left")
+        .select(
+            F.lit("duplicate").alias("reason"),
+            "record",
+            (F.col("_valid") - F.coalesce(F.col("_kept"), F.lit(0))).alias("rows"),
+        )
+        .where(F.col("rows") > 0)
+    )
+    return invalid.unionByName(duplicates).select(
+        F.lit(spec.dataset).alias("dataset"), "reason", "record", "rows"
     )
-    return invalid.unionByName(duplicates)
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:
     """Dropped rows per dataset and reason."""
-    return rejects.groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("rows")).orderBy(
+    return rejects.groupBy("dataset", "reason").agg(F.sum("rows").alias("rows")).orderBy(
         "dataset", "reason"
     )
 
