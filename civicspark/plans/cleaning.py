@@ -43,14 +43,27 @@ from civicspark.storage import fresh_dir
 from civicspark.tables import read_table
 
 
-def typed_rows(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
+def raw_source(spec: CleaningSpec, column: str) -> str:
+    """The raw column a typed column is parsed from."""
+    return dict(spec.integers).get(column, column)
+
+
+def typed_rows(raw: DataFrame, spec: CleaningSpec, only_valid_text: bool = False) -> DataFrame:
     """Conformed raw rows with text parsed: the input to the validity checks.
 
-    Fails before any work starts when a required column is missing.
+    Fails before any work starts when a required column is missing. With
+    ``only_valid_text``, rows whose checked raw columns are NULL are dropped
+    first: every check fails on NULL text, and this plain predicate on raw
+    columns reaches the Parquet scan as a pushed filter.
     """
     df = normalize_headers(raw)
     require_columns(df, spec.required, spec.dataset)
     df = conform(df, spec.keep)
+    if only_valid_text:
+        sources = dict.fromkeys(raw_source(spec, c.column) for c in spec.checks)
+        present = [c for c in sources if c in df.columns]
+        if present:
+            df = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in present]))
     parsers = {
         **{c: parse_timestamp(c) for c in spec.timestamps},
         **{c: parse_date(c) for c in spec.dates},
@@ -117,7 +130,7 @@ def deduplicate(df: DataFrame, spec: CleaningSpec) -> DataFrame:
 
 def valid_rows(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     """Typed rows that pass every check, with derived columns, before dedup."""
-    return derive(typed_rows(raw, spec).where(passes_all(spec)), spec)
+    return derive(typed_rows(raw, spec, only_valid_text=True).where(passes_all(spec)), spec)
 
 
 def clean(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
