@@ -5,7 +5,7 @@ one projection that parses text, one filter, one projection that derives
 columns, and one shuffle for deduplication. Invalid rows are dropped before
 deduplication, so an invalid copy can never displace a valid one.
 
-Differences from a naive cleaner, kept on purpose:
+Rules chosen on purpose:
 
 * Every borough goes through the same rule (trim, alias, title case).
   Traffic and collisions therefore map ``STATEN IS`` to ``Staten Island``
