@@ -14,6 +14,7 @@ from civicspark.plans import (
     audit,
     charts,
     cleaning,
+    collision_causes,
     collisions,
     landing,
     materialize,
@@ -78,6 +79,10 @@ CHECKED = {
     "severity_long": (charts.run_severity_long, charts.SEVERITY_LONG_SQL),
     "collision_corridors": (collisions.run_collision_corridors, collisions.COLLISION_CORRIDORS_SQL),
     "collision_rate": (collisions.run_collision_rate, collisions.COLLISION_RATE_SQL),
+    "collision_hours": (collision_causes.run_collision_hours, collision_causes.COLLISION_HOURS_SQL),
+    "collision_factors": (
+        collision_causes.run_collision_factors, collision_causes.COLLISION_FACTORS_SQL
+    ),
 }
 
 _connections: dict[str, object] = {}
