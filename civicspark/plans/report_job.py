@@ -8,7 +8,7 @@ Order of work:
    raw table and write it once, observing its raw and cleaned row counts.
 3. Compute each report from the written cleaned table (chart tables from the
    written report they reshape) and write it as its own table, observing its
-   row count during the write.
+   row count during the write. Reports of one wave are written concurrently.
 
 The result lists one row per written report, ``(dataset, report,
 row_count)``; the stage counts are written alongside as a table.
@@ -17,6 +17,7 @@ row_count)``; the stage counts are written alongside as a table.
 from __future__ import annotations
 
 import argparse
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -92,9 +93,18 @@ def _write_counted(df: DataFrame, path: str) -> tuple[str, int]:
 
 
 def run_report_job(
-    spark: SparkSession, data_dir: str, out_dir: str, datasets: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    datasets: Sequence[str] | None = None,
+    concurrent_reports: int = 4,
 ) -> DataFrame:
-    """Run the job over the raw tables of ``data_dir`` into ``out_dir``."""
+    """Run the job over the raw tables of ``data_dir`` into ``out_dir``.
+
+    Up to ``concurrent_reports`` report tables are written at the same time:
+    each report is a small aggregate of the cleaned table, so running several
+    Spark jobs together keeps the executors busy.
+    """
     chosen = chosen_datasets(datasets)
     raws = {}
     for d in chosen:
@@ -104,16 +114,28 @@ def run_report_job(
         raws[d] = raw
 
     results, stages = [], []
-    for d in chosen:
-        spec = SPECS[JOB_DATASETS[d]]
-        cleaned = write_cleaned(raws[d], spec, f"{out_dir}/cleaned/{spec.dataset}")
-        stages.append(cleaned)
-        clean = spark.read.parquet(cleaned.path)
-        written: dict[str, str] = {}
-        for name, build, source, reshape in REPORTS[d]:
-            df = build(clean) if build else reshape(spark.read.parquet(written[source]))
-            written[name], rows = _write_counted(df, f"{out_dir}/reports/{d}/{name}")
-            results.append((d, name, rows))
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        for d in chosen:
+            spec = SPECS[JOB_DATASETS[d]]
+            cleaned = write_cleaned(raws[d], spec, f"{out_dir}/cleaned/{spec.dataset}")
+            stages.append(cleaned)
+            clean = spark.read.parquet(cleaned.path)
+            written: dict[str, tuple[str, int]] = {}
+
+            def write(name: str, df: DataFrame, d: str = d) -> tuple[str, tuple[str, int]]:
+                return name, _write_counted(df, f"{out_dir}/reports/{d}/{name}")
+
+            # Reports of the cleaned table first, then the chart tables that
+            # reshape them; the jobs of each wave run concurrently.
+            base = [pool.submit(write, n, build(clean)) for n, build, _, _ in REPORTS[d] if build]
+            written.update(f.result() for f in base)
+            shaped = [
+                pool.submit(write, n, reshape(spark.read.parquet(written[source][0])))
+                for n, build, source, reshape in REPORTS[d]
+                if not build
+            ]
+            written.update(f.result() for f in shaped)
+            results += [(d, n, written[n][1]) for n, *_ in REPORTS[d]]
     if stages:
         write_table(stage_table(spark, stages), f"{out_dir}/stage_counts", overwrite=True)
     return spark.createDataFrame(results, "dataset string, report string, row_count bigint")
