@@ -64,6 +64,28 @@ def test_corridors_keep_their_columns_when_empty(spark):
     assert got.count() == 0
 
 
+def test_corridors_without_a_street_column(spark):
+    df = spark.createDataFrame([("Bronx",)] * 60, "borough string")
+    got = collisions.collision_corridors(df)
+    assert got.columns == ["borough", "on_street_name", "collisions"]
+    assert got.count() == 0
+
+
+def test_cleaning_is_time_zone_independent(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "service_requests")
+
+    def fingerprint():
+        df = clean_requests(raw)
+        return sorted(r[0] for r in df.select(F.hash(*df.columns)).collect())
+
+    expected = fingerprint()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert fingerprint() == expected
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+
+
 def test_compact_order_key_matches_window_order(spark):
     rng = random.Random(11)
     texts = [None, "", "a", "ab", "a\u0000", "a\u0000b", "b", "Ä", "a ", "zz"]
