@@ -110,44 +110,45 @@ def _sortable_text(value: Column) -> Column:
     return F.encode(F.concat(escaped, F.lit("\u0000\u0000")), "UTF-8")
 
 
+def _sortable_double(value: Column) -> Column:
+    """Eight bytes whose unsigned order is Spark's order of doubles (-0.0 equals
+    0.0, NaN above +Infinity): the IEEE bits with the sign handled."""
+    normalised = F.coalesce(value.cast("double") + F.lit(0.0), F.lit(0.0))
+    bits = F.call_function(
+        "reflect", F.lit("java.lang.Double"), F.lit("doubleToLongBits"), normalised
+    ).cast("long")
+    signed = F.when(bits >= 0, bits).otherwise(bits.bitwiseXOR(F.lit(2**63 - 1)))
+    return _sortable_long(signed)
+
+
 def compact_order_key(
     df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()
 ) -> list[Column]:
-    """The survivor order of ``survivor_order`` in a few comparable columns.
-
-    Runs of consecutive non-floating fields are packed into one binary column
-    whose unsigned byte order is the field-by-field order (NULLs last); each
-    floating field becomes a flag (0 value, 1 NaN, 2 NULL, as Spark orders
-    them) and its value. Comparing the columns as a Python tuple gives the
-    window's order with a fraction of the columns of ``order_key``.
+    """The survivor order of ``survivor_order`` as one sortable binary column.
+
+    Each field is a NULL flag byte (NULLs last) followed, when not NULL, by a
+    fixed-width big-endian encoding of numbers, times and dates (complemented
+    for descending order) or an escaped, terminated encoding of text. The
+    unsigned byte order of the concatenation is the field-by-field order, so
+    comparing the bytes (in Spark or in Python) gives the window's order with
+    one column instead of the two per field of ``order_key``.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     direction = dict(first)
     names = [c for c, _ in first] + [
         c for c in _orderable(df) if c not in direction and c != key
     ]
-    cols: list[Column] = []
-    run: list[Column] = []
-
-    def close_run() -> None:
-        if run:
-            cols.append(F.concat(*run).alias(f"_k{len(cols)}"))
-            run.clear()
-
+    fields: list[Column] = []
     for name in names:
         c, t, desc = F.col(name), types[name], direction.get(name) == "desc"
-        if t in ("double", "float"):
-            if desc:
-                raise ValueError(f"descending order on floating column {name!r} is not supported")
-            close_run()
-            flag = F.when(c.isNull(), 2).when(F.isnan(c), 1).otherwise(0)
-            cols.append(flag.alias(f"_k{len(cols)}"))
-            cols.append(F.when(flag == 0, c.cast("double")).otherwise(0.0).alias(f"_k{len(cols)}"))
-            continue
         if t == "string":
             if desc:
                 raise ValueError(f"descending order on text column {name!r} is not supported")
             value = _sortable_text(c)
+        elif t in ("double", "float"):
+            if desc:
+                raise ValueError(f"descending order on floating column {name!r} is not supported")
+            value = _sortable_double(c)
         else:
             if t.startswith("timestamp"):
                 number = _micros(c)
@@ -159,9 +160,8 @@ def compact_order_key(
                 raise ValueError(f"column {name!r} of type {t} has no compact order")
             # Descending: the bitwise complement reverses the signed order.
             value = _sortable_long(F.bitwise_not(number) if desc else number)
-        run.append(F.when(c.isNull(), F.lit(_NULL)).otherwise(F.concat(F.lit(_NOT_NULL), value)))
-    close_run()
-    return cols
+        fields.append(F.when(c.isNull(), F.lit(_NULL)).otherwise(F.concat(F.lit(_NOT_NULL), value)))
+    return [F.concat(*fields).alias("_order")]
 
 
 def best_per_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) -> DataFrame:
@@ -169,6 +169,8 @@ def best_per_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ())
 
     ``min`` over a struct of the order key and the row: usable in streaming
     aggregations, where the state keeps only the current best row per key.
+    The struct order key stays in generated code; measured faster here than
+    the binary ``compact_order_key``, whose double encoding calls a JVM method.
     """
     best = F.min(F.struct(*order_key(df, key, first), F.struct(*df.columns).alias("_row")))
     return df.groupBy(key).agg(best.alias("_best")).select("_best._row.*")

@@ -14,7 +14,7 @@ touched, appended to a change folder. The cleaned table is read from it by
 taking, per key, the best row again, which is idempotent under replays.
 
 ``requests_by_borough_stream`` tracks, per key, the current survivor's
-compact order key (a few sortable columns built by Spark) and borough with ``applyInPandasWithState``. When a key first appears it
+compact order key (one sortable binary built by Spark) and borough with ``applyInPandasWithState``. When a key first appears it
 emits +1 for its borough; when a better row moves it to another borough it
 emits -1 and +1. A running sum of those changes per borough is the count of
 current requests per borough.
