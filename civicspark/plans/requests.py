@@ -94,6 +94,28 @@ def resolution_quantiles_approx(
     ).orderBy(F.col("agency").asc_nulls_last())
 
 
+def resolution_monthly_approx(
+    clean: DataFrame,
+    accuracy: int = 10_000,
+    lo: float = RESOLUTION_WINDOW_HOURS[0],
+    hi: float = RESOLUTION_WINDOW_HOURS[1],
+) -> DataFrame:
+    """Monthly trend of resolution time per borough: cases closed within
+    ``[lo, hi]`` hours and the approximate median and 90th percentile of their
+    resolution hours, per (borough, year, month) of opening.
+
+    Quantile sketches merge map-side, so a borough or month holding most
+    requests never gathers its values in one task; the rank error is at most
+    ``cases / accuracy`` and every returned value occurs in its group.
+    """
+    within = range_filter(clean, "resolution_hours", lo, hi)
+    return within.groupBy("borough", "year", "month").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.percentile_approx("resolution_hours", 0.5, accuracy).alias("p50"),
+        F.percentile_approx("resolution_hours", 0.9, accuracy).alias("p90"),
+    ).orderBy(F.col("borough").asc_nulls_last(), "year", "month")
+
+
 def top_request_types_approx(clean: DataFrame, n: int = 15, eps: float = 0.001) -> DataFrame:
     """The ``n`` most frequent complaint types from mergeable Misra-Gries
     summaries, for inputs with too many distinct types to count exactly;
@@ -133,6 +155,10 @@ def run_top_request_types_approx(spark: SparkSession, data_dir: str) -> DataFram
     return top_request_types_approx(cleaned_requests_from(spark, data_dir))
 
 
+def run_resolution_monthly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resolution_monthly_approx(cleaned_requests_from(spark, data_dir))
+
+
 def run_resolution_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution_quantiles_approx(cleaned_requests_from(spark, data_dir))
 

@@ -12,6 +12,7 @@ from civicspark.operators.heavy_hitters import heavy_hitters, top_k_approx
 from civicspark.plans.requests import (
     cleaned_requests_from,
     request_types_distinct_approx,
+    resolution_monthly_approx,
     resolution_quantiles_approx,
     top_request_types_approx,
 )
@@ -84,15 +85,10 @@ def test_distinct_types_within_five_percent(cleaned):
         assert abs(r.types - true) <= round(0.05 * true + 0.5)
 
 
-def test_quantiles_within_rank_bound(cleaned):
-    within = cleaned.where(F.col("resolution_hours").between(0, 720))
-    groups: dict = {}
-    for r in within.select("agency", "resolution_hours").collect():
-        groups.setdefault(r.agency, []).append(r.resolution_hours)
-    got = resolution_quantiles_approx(cleaned).collect()
-    assert {r.agency for r in got} == set(groups)
+def assert_quantiles(got, groups, key):
+    assert {key(r) for r in got} == set(groups)
     for r in got:
-        values = sorted(groups[r.agency])
+        values = sorted(groups[key(r)])
         cases = len(values)
         assert r.cases == cases
         for q, estimate in ((0.5, r.p50), (0.9, r.p90)):
@@ -102,3 +98,20 @@ def test_quantiles_within_rank_bound(cleaned):
             hi = len(values) - values[::-1].index(estimate)
             # Some rank of the returned value lies within 1% of the cases of the target rank.
             assert lo - 0.01 * cases <= target <= hi + 0.01 * cases
+
+
+def test_quantiles_within_rank_bound(cleaned):
+    within = cleaned.where(F.col("resolution_hours").between(0, 720))
+    groups: dict = {}
+    for r in within.select("agency", "resolution_hours").collect():
+        groups.setdefault(r.agency, []).append(r.resolution_hours)
+    assert_quantiles(resolution_quantiles_approx(cleaned).collect(), groups, lambda r: r.agency)
+
+
+def test_monthly_quantiles_within_rank_bound(cleaned):
+    within = cleaned.where(F.col("resolution_hours").between(0, 720))
+    groups: dict = {}
+    for r in within.select("borough", "year", "month", "resolution_hours").collect():
+        groups.setdefault((r.borough, r.year, r.month), []).append(r.resolution_hours)
+    got = resolution_monthly_approx(cleaned).collect()
+    assert_quantiles(got, groups, lambda r: (r.borough, r.year, r.month))
