@@ -18,6 +18,7 @@ map-side, and after them each record is a single row on each side.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,12 +100,15 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 
 def run_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and write the three datasets once each, returning the observed
-    raw and cleaned row counts."""
+    raw and cleaned row counts. The three independent writes run as
+    concurrent Spark jobs."""
     root = fresh_dir(spark, "stage-counts")
-    tables = [
-        write_cleaned(read_table(spark, data_dir, RAW_TABLES[d]), SPECS[d], f"{root}/{d}")
-        for d in DATASET_ORDER
-    ]
+
+    def write(d: str) -> CleanedTable:
+        return write_cleaned(read_table(spark, data_dir, RAW_TABLES[d]), SPECS[d], f"{root}/{d}")
+
+    with ThreadPoolExecutor(max_workers=len(DATASET_ORDER)) as pool:
+        tables = list(pool.map(write, DATASET_ORDER))
     return stage_table(spark, tables)
 
 
