@@ -1,7 +1,8 @@
 """Landing store for paged API records, with restart and completion markers.
 
 Each landing run writes one *batch* folder under the store root holding the
-lines of whole pages: ``(dataset, page_offset, line_no, fetched_at, record)``.
+lines of whole pages: ``(dataset, page_offset, line_no, fetched_at, record)``,
+partitioned by dataset so that per-dataset reads skip the other datasets.
 A batch counts only once Spark's ``_SUCCESS`` marker, written last at job
 commit, is present; a run that stopped part-way leaves an unmarked batch that
 readers never see, and its pages are fetched again by the next run.
@@ -55,11 +56,15 @@ def complete_batches(spark: SparkSession, root: str) -> list[str]:
 
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All lines of complete batches, every landing included."""
+    """All lines of complete batches, every landing included.
+
+    Batches are partitioned by dataset, so a read filtered on ``dataset``
+    opens only that dataset's folders.
+    """
     paths = complete_batches(spark, root)
     if not paths:
         return spark.createDataFrame([], LANDING_SCHEMA)
-    return spark.read.schema(LANDING_SCHEMA).parquet(*paths)
+    return spark.read.schema(LANDING_SCHEMA).parquet(*paths).select(*LANDING_COLUMNS)
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -83,5 +88,5 @@ def land(lines: DataFrame, root: str) -> str | None:
     if complete_batches(spark, root):
         new = new.join(landed_pages(spark, root), list(PAGE_KEY), "left_anti")
     path = f"{root.rstrip('/')}/batch-{uuid.uuid4().hex}"
-    new.write.mode("errorifexists").parquet(path)
+    new.write.mode("errorifexists").partitionBy("dataset").parquet(path)
     return path

@@ -68,3 +68,12 @@ def test_yearly_read_prunes_partitions(spark, small_dir, scratch):
     assert re.search(r"PartitionFilters: \[[^\]]*year", text)
     assert one_year.count() == cleaned.where("year = 2022").count()
     assert {r.year for r in one_year.select("year").distinct().collect()} == {2022}
+
+
+def test_landing_reads_prune_to_one_dataset(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from civicspark.plans.landing import landing_from
+
+    text = plan(landing_from(spark, small_dir).where(F.col("dataset") == "collisions"))
+    assert re.search(r"PartitionFilters: \[[^\]]*dataset", text)
