@@ -32,6 +32,16 @@ def test_request_reports_sum_to_cleaned_count(cleaned):
     assert sum(sum(r[2:]) for r in matrix.collect()) == n
 
 
+def test_cleaned_keys_are_unique(spark, odd_dir, small_dir):
+    from civicspark.plans.cleaning import clean_collisions
+
+    for folder in (odd_dir, small_dir):
+        requests_clean = clean_requests(read_table(spark, folder, "service_requests"))
+        collisions_clean = clean_collisions(read_table(spark, folder, "collisions"))
+        for df, key in ((requests_clean, "unique_key"), (collisions_clean, "collision_id")):
+            assert df.count() == df.select(key).distinct().count()
+
+
 def test_rank_ties_share_a_rank(spark):
     # Made-up counts for the test.
     df = spark.createDataFrame([("a",)] * 5 + [("b",)] * 5 + [("c",)] * 2, "borough string")
