@@ -23,6 +23,7 @@ from civicspark.plans import (
     requests,
     steps,
     traffic,
+    trends,
     upsert,
 )
 
@@ -83,6 +84,8 @@ CHECKED = {
     "collision_factors": (
         collision_causes.run_collision_factors, collision_causes.COLLISION_FACTORS_SQL
     ),
+    "traffic_weekday_hour": (trends.run_traffic_weekday_hour, trends.TRAFFIC_WEEKDAY_HOUR_SQL),
+    "borough_monthly": (trends.run_borough_monthly, trends.BOROUGH_MONTHLY_SQL),
 }
 
 _connections: dict[str, object] = {}
