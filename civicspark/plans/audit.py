@@ -12,7 +12,9 @@ large, is one aggregated row and never has to be rebuilt copy by copy in one
 task. Duplicates are the multiset difference between valid rows and
 survivors, computed as a join of two aggregates on the whole record: valid
 copies per record minus survivors per record. Both aggregations combine
-map-side, and after them each record is a single row on each side.
+map-side, and after them each record is a single row on each side. Where
+deduplication removes exact repeats, one copy of every record survives, so
+the valid copies per record minus one suffice.
 """
 
 from __future__ import annotations
@@ -70,22 +72,22 @@ def rejected_rows(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     valid = derive(typed.where(F.col("_reason").isNull()).drop("_reason"), spec)
-    survivors = deduplicate(valid, spec)
     valid_copies = valid.select(_as_record(valid).alias("record")).groupBy("record").agg(
         F.count(F.lit(1)).alias("_valid")
     )
-    kept_copies = survivors.select(_as_record(survivors).alias("record")).groupBy("record").agg(
-        F.count(F.lit(1)).alias("_kept")
-    )
-    duplicates = (
-        valid_copies.join(kept_copies, "record", "left")
-        .select(
-            F.lit("duplicate").alias("reason"),
-            "record",
-            (F.col("_valid") - F.coalesce(F.col("_kept"), F.lit(0))).alias("rows"),
+    if spec.key and spec.key in valid.columns:
+        survivors = deduplicate(valid, spec)
+        kept_copies = survivors.select(_as_record(survivors).alias("record")).groupBy("record").agg(
+            F.count(F.lit(1)).alias("_kept")
         )
-        .where(F.col("rows") > 0)
-    )
+        counted = valid_copies.join(kept_copies, "record", "left")
+        kept = F.coalesce(F.col("_kept"), F.lit(0))
+    else:
+        # Removing exact repeats keeps one copy of every record.
+        counted, kept = valid_copies, F.lit(1)
+    duplicates = counted.select(
+        F.lit("duplicate").alias("reason"), "record", (F.col("_valid") - kept).alias("rows")
+    ).where(F.col("rows") > 0)
     return invalid.unionByName(duplicates).select(
         F.lit(spec.dataset).alias("dataset"), "reason", "record", "rows"
     )
