@@ -10,8 +10,10 @@ request key (a RocksDB state store suits large key counts).
 
 ``clean_requests_stream`` aggregates ``min`` of (order key, row) per key in
 update mode; each micro-batch emits the new current rows of the keys it
-touched, appended to a change folder. The cleaned table is read from it by
-taking, per key, the best row again, which is idempotent under replays.
+touched, appended to a change folder (``change_sink``), which every few
+batches folds them into a base holding one current row per key. The cleaned
+table is read as the best row per key of the base and the later batches,
+which is idempotent under replays.
 
 ``requests_by_borough_stream`` tracks, per key, the current survivor's
 compact order key (one sortable binary built by Spark) and borough with ``applyInPandasWithState``. When a key first appears it
@@ -35,7 +37,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from civicspark.catalog import REQUESTS_SPEC
 from civicspark.operators.dedup import best_per_key, compact_order_key, keep_one_per_key
 from civicspark.plans.cleaning import valid_rows
-from civicspark.streaming.sinks import read_batches, read_last_batch
+from civicspark.streaming.sinks import BatchFolderSink, read_batches, read_last_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,10 +50,21 @@ def clean_requests_stream(raw: DataFrame) -> DataFrame:
     return best_per_key(valid, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor)
 
 
+def current_rows(changes: DataFrame) -> DataFrame:
+    """The best row per request key among change rows (and earlier bases)."""
+    return keep_one_per_key(changes, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor)
+
+
+def change_sink(root: str, compact_every: int = 10) -> BatchFolderSink:
+    """The sink of ``clean_requests_stream``: appends each micro-batch's new
+    current rows and, every ``compact_every`` batches, folds them into a base
+    holding the current row per key, so the cleaned table is upserted by key."""
+    return BatchFolderSink(root, compact_every, current_rows)
+
+
 def current_requests(spark: SparkSession, changes_root: str, schema) -> DataFrame:
     """The cleaned requests table from the change folder of the stream."""
-    changes = read_batches(spark, changes_root, schema)
-    return keep_one_per_key(changes, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor)
+    return current_rows(read_batches(spark, changes_root, schema))
 
 
 # Output frames are immutable once yielded, so one frame per change is reused

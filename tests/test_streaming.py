@@ -3,6 +3,7 @@ on the same checkpoint, the results equal the batch results."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -14,7 +15,7 @@ from civicspark.sources.landing import read_landing, land
 from civicspark.streaming import arrivals, totals
 from civicspark.streaming import landing as landing_stream
 from civicspark.streaming import requests as request_streams
-from civicspark.streaming.sinks import BatchFolderSink
+from civicspark.streaming.sinks import BatchFolderSink, latest_base
 from civicspark.tables import read_table
 
 
@@ -24,10 +25,10 @@ def arrive_in_parts(df, parts):
     return [numbered.where(F.col("_part") == i).drop("_part") for i in range(parts)]
 
 
-def run_with_restart(spark, df, build, mode, scratch):
+def run_with_restart(spark, df, build, mode, scratch, make_sink=BatchFolderSink):
     folder, sink_root, checkpoint = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     slices = arrive_in_parts(df, 4)
-    sink = BatchFolderSink(sink_root)
+    sink = make_sink(sink_root)
     for phase in (slices[:2], slices[2:]):
         for part in phase:
             part.coalesce(1).write.mode("append").parquet(folder)
@@ -40,10 +41,15 @@ def same_rows(a, b):
     assert sorted(map(oracle._key, oracle.rows_of(a))) == sorted(map(oracle._key, oracle.rows_of(b)))
 
 
-def test_clean_requests_stream(spark, odd_dir, scratch):
+@pytest.mark.parametrize("compact_every", [0, 3])
+def test_clean_requests_stream(spark, odd_dir, scratch, compact_every):
     raw = read_table(spark, odd_dir, "service_requests")
     build = request_streams.clean_requests_stream
-    root = run_with_restart(spark, raw, build, "update", scratch)
+    root = run_with_restart(
+        spark, raw, build, "update", scratch, lambda r: request_streams.change_sink(r, compact_every)
+    )
+    if compact_every:
+        assert latest_base(spark, root) is not None
     current = request_streams.current_requests(spark, root, build(raw).schema)
     same_rows(current.select(*clean_requests(raw).columns), clean_requests(raw))
 
