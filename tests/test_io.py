@@ -21,7 +21,7 @@ from civicspark.plans.materialize import write_and_read_back
 from civicspark.sources import jsonl
 from civicspark.sources.cache import load_cached
 from civicspark.sources.landing import land, read_landing
-from civicspark.sources.paged import paged_scan, plan_pages
+from civicspark.sources.paged import group_pages, paged_scan, plan_pages
 from civicspark.sources.sinks import TableExistsError, read_table, write_table
 from civicspark.tables import read_table as read_raw
 
@@ -162,3 +162,13 @@ def test_paged_scan_fails_on_a_failed_page(spark, scratch):
         paged_scan(spark, "collisions", FolderPages(path, fail_at=10), page_size=10, cap=30).collect()
     with pytest.raises(ValueError):
         paged_scan(spark, "collisions", FolderPages(path), page_size=60_000)
+
+
+def test_page_plan_and_bounded_runs():
+    pages = plan_pages(500_000, 50_000)
+    assert len(pages) == 10 and pages[0] == (0, 50_000) and pages[-1] == (450_000, 50_000)
+    assert plan_pages(120_000, 50_000)[-1] == (100_000, 20_000)
+    runs = group_pages(pages, 4)
+    assert len(runs) <= 4
+    assert [p for run in runs for p in run] == pages
+    assert group_pages([], 4) == []
