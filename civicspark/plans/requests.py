@@ -65,6 +65,20 @@ def requests_weekday_hour(clean: DataFrame) -> DataFrame:
     return counts(clean, ["day_of_week", "hour"]).orderBy("day_of_week", "hour")
 
 
+def open_backlog(clean: DataFrame) -> DataFrame:
+    """Requests still open (no closing time) per agency and status, with the
+    oldest and newest opening times: ``(agency, status, open_requests,
+    oldest_opened, newest_opened)``, largest backlog first."""
+    still_open = clean.where(F.col("closed_date").isNull())
+    return still_open.groupBy("agency", "status").agg(
+        F.count(F.lit(1)).alias("open_requests"),
+        F.min("created_date").alias("oldest_opened"),
+        F.max("created_date").alias("newest_opened"),
+    ).orderBy(
+        F.col("open_requests").desc(), F.col("agency").asc_nulls_last(), F.col("status").asc_nulls_last()
+    )
+
+
 def request_types_distinct_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct complaint types per borough (HyperLogLog++), with the
     exact request count. Sketches merge map-side, so no borough's rows meet in
@@ -147,6 +161,10 @@ def run_requests_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_weekday_hour(cleaned_requests_from(spark, data_dir))
 
 
+def run_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_backlog(cleaned_requests_from(spark, data_dir))
+
+
 def run_request_types_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_types_distinct_approx(cleaned_requests_from(spark, data_dir))
 
@@ -189,3 +207,8 @@ SELECT year, month, count(*) AS count FROM clean_requests GROUP BY year, month""
 
 REQUESTS_WEEKDAY_HOUR_SQL = f"""WITH {CLEAN_REQUESTS_CTES}
 SELECT day_of_week, hour, count(*) AS count FROM clean_requests GROUP BY day_of_week, hour"""
+
+OPEN_BACKLOG_SQL = f"""WITH {CLEAN_REQUESTS_CTES}
+SELECT agency, status, count(*) AS open_requests, min(created_date) AS oldest_opened,
+       max(created_date) AS newest_opened
+FROM clean_requests WHERE closed_date IS NULL GROUP BY agency, status"""

@@ -86,6 +86,7 @@ CHECKED = {
     ),
     "traffic_weekday_hour": (trends.run_traffic_weekday_hour, trends.TRAFFIC_WEEKDAY_HOUR_SQL),
     "borough_monthly": (trends.run_borough_monthly, trends.BOROUGH_MONTHLY_SQL),
+    "open_backlog": (requests.run_open_backlog, requests.OPEN_BACKLOG_SQL),
 }
 
 _connections: dict[str, object] = {}
