@@ -79,3 +79,25 @@ def test_landing_stream(spark, odd_dir, scratch):
     batch_root = f"{scratch}/batch-landing"
     land(raw, batch_root)
     same_rows(landing_stream.streamed_landing(spark, root), read_landing(spark, batch_root))
+
+
+def test_sink_compaction_and_replays(spark, scratch):
+    from civicspark.operators.dedup import keep_one_per_key
+    from civicspark.streaming.sinks import compact, read_batches
+
+    def best(df):
+        return keep_one_per_key(df, "k", [("v", "desc")])
+
+    schema = "k string, v int"
+    sink = BatchFolderSink(f"{scratch}/sink", compact_every=2, reduce=best)
+    batches = [[("a", 1), ("b", 1)], [("a", 3)], [("c", 1), ("b", 2)], [("a", 2)]]
+    for i, rows in enumerate(batches):
+        sink.write(spark.createDataFrame(rows, schema), i)
+    # A replayed micro-batch (same id, same rows) after a restart.
+    sink.write(spark.createDataFrame(batches[3], schema), 3)
+    assert latest_base(spark, sink.root)[0] == 3
+    expected = {"a": 3, "b": 2, "c": 1}
+    assert {r.k: r.v for r in best(read_batches(spark, sink.root, schema)).collect()} == expected
+    # Compacting again changes nothing for readers.
+    compact(spark, sink.root, spark.createDataFrame([], schema).schema, best, 3)
+    assert {r.k: r.v for r in best(read_batches(spark, sink.root, schema)).collect()} == expected
