@@ -166,7 +166,9 @@ class CleanedTable:
     cleaned_rows: int
 
 
-def write_cleaned(raw: DataFrame, spec: CleaningSpec, table_path: str) -> CleanedTable:
+def write_cleaned(
+    raw: DataFrame, spec: CleaningSpec, table_path: str, overwrite: bool = False
+) -> CleanedTable:
     """Clean ``raw`` and write the result once, counting rows on the way.
 
     Both counts are observed metrics of the writing job itself: no extra pass
@@ -176,7 +178,7 @@ def write_cleaned(raw: DataFrame, spec: CleaningSpec, table_path: str) -> Cleane
     raw_obs, clean_obs = Observation(), Observation()
     counted = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     cleaned = clean(counted, spec).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
-    path = write_table(cleaned, table_path)
+    path = write_table(cleaned, table_path, overwrite=overwrite)
     return CleanedTable(spec.dataset, path, raw_obs.get["rows"], clean_obs.get["rows"])
 
 

@@ -88,7 +88,7 @@ def chosen_datasets(names: Iterable[str] | None) -> list[str]:
 
 def _write_counted(df: DataFrame, path: str) -> tuple[str, int]:
     obs = Observation()
-    written = write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    written = write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, overwrite=True)
     return written, obs.get["rows"]
 
 
@@ -101,6 +101,10 @@ def run_report_job(
 ) -> DataFrame:
     """Run the job over the raw tables of ``data_dir`` into ``out_dir``.
 
+    Every table is written as a new version of its folder, so running the
+    job again into the same ``out_dir`` supersedes the earlier results (once
+    complete) without deleting anything.
+
     Up to ``concurrent_reports`` report tables are written at the same time:
     each report is a small aggregate of the cleaned table, so running several
     Spark jobs together keeps the executors busy.
@@ -117,7 +121,7 @@ def run_report_job(
     with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
         for d in chosen:
             spec = SPECS[JOB_DATASETS[d]]
-            cleaned = write_cleaned(raws[d], spec, f"{out_dir}/cleaned/{spec.dataset}")
+            cleaned = write_cleaned(raws[d], spec, f"{out_dir}/cleaned/{spec.dataset}", overwrite=True)
             stages.append(cleaned)
             clean = spark.read.parquet(cleaned.path)
             written: dict[str, tuple[str, int]] = {}

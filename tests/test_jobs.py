@@ -41,3 +41,6 @@ def test_report_job_order_and_counts(spark, odd_dir, scratch):
     assert {(r.dataset, r.stage) for r in stages} == {("collisions", "raw"), ("collisions", "cleaned")}
     severity = read_versioned(spark, f"{scratch}/job/reports/collisions/collision_severity")
     assert severity.count() == [r.row_count for r in got if r.report == "collision_severity"][0]
+    # Running again into the same folder supersedes the earlier tables.
+    again = run_report_job(spark, odd_dir, f"{scratch}/job", ["collisions"]).collect()
+    assert [tuple(r) for r in again] == [tuple(r) for r in got]
