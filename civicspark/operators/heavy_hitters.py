@@ -1,8 +1,9 @@
 """Approximate most frequent values with a bounded count error.
 
 Misra-Gries summaries are mergeable: each input partition reduces its values
-to at most ``k`` counters with ``mapInPandas`` (vectorised value counts, then
-the Misra-Gries reduction whenever the summary grows past ``4k``), the
+to at most ``k`` counters with ``mapInPandas`` (vectorised value counts added
+batch by batch, then the Misra-Gries reduction, a vectorised partial sort,
+whenever the summary grows past ``4k``), the
 summaries are added up with an ordinary Spark aggregation, and one final
 reduction subtracts the ``(k+1)``-th largest summed counter. Every estimate
 is at most the exact count and at least the exact count minus ``N / (k+1)``
@@ -17,6 +18,7 @@ import math
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -28,39 +30,38 @@ from civicspark.storage import work_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _reduce(counts: dict, k: int) -> dict:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {v: c - cut for v, c in counts.items() if c > cut}
+def _reduce(counts: pd.Series, nulls: int, k: int) -> tuple[pd.Series, int]:
+    """Misra-Gries reduction over the value counters and the NULL counter:
+    subtract the (k+1)-th largest count and drop the counters it empties."""
+    n = len(counts) + (1 if nulls else 0)
+    if n <= k:
+        return counts, nulls
+    everything = counts.to_numpy()
+    if nulls:
+        everything = np.append(everything, nulls)
+    cut = np.partition(everything, n - k - 1)[n - k - 1]
+    return counts[counts > cut] - cut, max(nulls - cut, 0)
 
 
 def _summaries(column: str, k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
+        counts = pd.Series(dtype="int64")
         nulls = 0
         for pdf in batches:
             values = pdf[column]
             nulls += int(values.isna().sum())
-            for v, c in values.dropna().value_counts().items():
-                counts[v] = counts.get(v, 0) + int(c)
+            batch = values.dropna().value_counts()
+            counts = batch if counts.empty else counts.add(batch, fill_value=0).astype("int64")
             if len(counts) + 1 > 4 * k:
-                counts = _reduce(_with_null(counts, nulls), k)
-                nulls = counts.pop(None, 0)
-        counts = _reduce(_with_null(counts, nulls), k)
-        yield pd.DataFrame({column: list(counts), "count": [int(c) for c in counts.values()]})
+                counts, nulls = _reduce(counts, nulls, k)
+        counts, nulls = _reduce(counts, nulls, k)
+        keys = counts.index.to_list() + ([None] if nulls else [])
+        totals = [int(c) for c in counts.to_list()] + ([int(nulls)] if nulls else [])
+        yield pd.DataFrame({column: pd.Series(keys, dtype=object), "count": pd.Series(totals, dtype="int64")})
 
     return summarize
 
 
-def _with_null(counts: dict, nulls: int) -> dict:
-    if nulls:
-        counts = dict(counts)
-        counts[None] = counts.get(None, 0) + nulls
-    return counts
-
-
 def counter_budget(eps: float) -> int:
     """Counters per summary for a count error of at most ``eps * N``."""
     return math.ceil(1.0 / eps)

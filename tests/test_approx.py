@@ -50,10 +50,11 @@ def test_top_types_within_bounds(cleaned):
             assert value in returned
 
 
-def test_heavy_hitters_bound_on_skewed_values(spark):
-    # One value holds a third of all rows; the rest are spread thinly.
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_heavy_hitters_bound_on_skewed_values(spark, hot):
+    # One value (or NULL) holds a third of all rows; the rest are spread thinly.
     rng = random.Random(7)
-    values = ["hot"] * 3000 + [f"v{rng.randint(0, 4000)}" for _ in range(6000)] + [None] * 50
+    values = [hot] * 3000 + [f"v{rng.randint(0, 4000)}" for _ in range(6000)] + [None] * 50
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "t string").repartition(16)
     eps = 0.01
@@ -66,7 +67,7 @@ def test_heavy_hitters_bound_on_skewed_values(spark):
         if count > eps * n:
             assert value in got
     top = top_k_approx(df, "t", 1, eps).collect()
-    assert top[0].t == "hot"
+    assert top[0].t == hot
 
 
 def test_distinct_types_within_five_percent(cleaned):
