@@ -6,6 +6,8 @@ micro-batch replayed after a restart lands under the same id and readers keep
 one folder per id. Reads see, per page, the lines of its latest landing: a
 page landed again later replaces its earlier lines, one row per page line.
 Progress (which input files were taken) is kept in the query checkpoint.
+The sink folds older batches into a base every few batches, so reads cost
+what the current landing costs, not the whole history of the stream.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ def landing_lines_stream(raw: DataFrame) -> DataFrame:
     return raw.select(*LANDING_COLUMNS)
 
 
-def landing_sink(root: str) -> BatchFolderSink:
-    return BatchFolderSink(root)
+def landing_sink(root: str, compact_every: int = 10) -> BatchFolderSink:
+    """The sink of the landing stream: one folder per micro-batch, folded every
+    ``compact_every`` batches into a base holding each page's latest landing."""
+    return BatchFolderSink(root, compact_every, latest_landing)
 
 
 def streamed_landing(spark: SparkSession, root: str) -> DataFrame:

@@ -75,7 +75,11 @@ def test_collisions_monthly_stream(spark, odd_dir, scratch):
 
 def test_landing_stream(spark, odd_dir, scratch):
     raw = read_table(spark, odd_dir, "landed_records")
-    root = run_with_restart(spark, raw, landing_stream.landing_lines_stream, "append", scratch)
+    root = run_with_restart(
+        spark, raw, landing_stream.landing_lines_stream, "append", scratch,
+        lambda r: landing_stream.landing_sink(r, 3),
+    )
+    assert latest_base(spark, root) is not None
     batch_root = f"{scratch}/batch-landing"
     land(raw, batch_root)
     same_rows(landing_stream.streamed_landing(spark, root), read_landing(spark, batch_root))
