@@ -172,3 +172,15 @@ def test_page_plan_and_bounded_runs():
     assert len(runs) <= 4
     assert [p for run in runs for p in run] == pages
     assert group_pages([], 4) == []
+
+
+def test_load_cached_uses_landed_lines_without_fetching(spark, scratch):
+    t = dt.datetime(2025, 1, 1)
+    root = f"{scratch}/cache"
+    landing = lines(spark, [("traffic_volume", 0, 0, t, '{"id": "9", "vol": 12}'), ("traffic_volume", 0, 1, t, "oops")])
+    jsonl.write_jsonl(landing, root, ["traffic_volume"])
+    got = load_cached(spark, "traffic_volume", "id string, vol string, boro string", root)
+    assert [tuple(r) for r in got.collect()] == [("9", "12", None)]
+    assert storage.current_version(spark, f"{root}/traffic_volume.parquet") is not None
+    with pytest.raises(FileNotFoundError):
+        load_cached(spark, "collisions", "x string", root)
