@@ -159,3 +159,27 @@ def test_cleaning_is_ansi_independent(spark, odd_dir):
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     assert expected == other
+
+
+def test_hot_key_keeps_one_survivor(spark):
+    # A third of the made-up rows share one key (NULL); closing times differ.
+    hot = [request(None, "2021-01-01T00:00:00.000", f"2021-01-{1 + i % 28:02d}T00:00:00.000") for i in range(3000)]
+    rest = [request(str(i), "2021-02-01T00:00:00.000", None) for i in range(6000)]
+    df = spark.createDataFrame(hot + rest, REQUEST_DDL).repartition(12)
+    got = clean_requests(df)
+    assert got.count() == 6001
+    survivor = got.where(F.col("unique_key").isNull()).collect()
+    assert len(survivor) == 1 and survivor[0].closed_date == dt.datetime(2021, 1, 28)
+
+
+def test_rejects_count_a_hot_group_of_copies_once(spark):
+    from civicspark.catalog import TRAFFIC_SPEC
+    from civicspark.plans.audit import reject_counts, rejected_rows
+
+    # Made-up counts: one interval repeated 3,000 times, plus 20 distinct intervals.
+    copy = ("7", "Queens", "2021", "3", "4", "7", "15", "12", "s", "POINT (1 2)", "MAIN ST", "A", "B", "NB")
+    rows = [copy] * 3000 + [copy[:7] + (str(v),) + copy[8:] for v in range(100, 120)]
+    rejects = rejected_rows(spark.createDataFrame(rows, TRAFFIC_DDL).repartition(8), TRAFFIC_SPEC)
+    dup = rejects.where(F.col("reason") == "duplicate").collect()
+    assert len(dup) == 1 and dup[0].rows == 2999
+    assert [tuple(r) for r in reject_counts(rejects).collect()] == [("traffic_volume", "duplicate", 2999)]
