@@ -127,3 +127,11 @@ def test_compact_order_key_matches_window_order(spark):
     assert len(spark_best) == len(python_best)
     for r in spark_best:
         assert same(tuple(r), python_best[r.k][1]), (tuple(r), python_best[r.k][1])
+
+
+def test_compact_order_key_rejects_orders_it_cannot_encode(spark):
+    df = spark.createDataFrame([("a", "x", 1.0)], "k string, s string, d double")
+    with pytest.raises(ValueError, match="text column 's'"):
+        compact_order_key(df, "k", [("s", "desc")])
+    with pytest.raises(ValueError, match="floating column 'd'"):
+        compact_order_key(df, "k", [("d", "desc")])
