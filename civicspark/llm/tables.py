@@ -1,0 +1,17 @@
+"""Intermediate tables shared by the operations of this package."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from civicspark.storage import fresh_dir
+
+
+def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared work folder and read back.
+
+    Cuts the lineage: later reads survive lost executors and repeat no work.
+    """
+    path = fresh_dir(spark, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
