@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -18,32 +18,66 @@ class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces seen before.
 
     A piece is a run of white space with the word after it. Word-splitting
-    tokenizers never join a character to white space that follows it, so the
-    ids of the pieces, in order, are the ids of the text. Most words of a
+    tokenizers never join a character to white space that follows it, nor a
+    letter to a following full stop, comma, exclamation or question mark. So
+    the ids of the pieces, in order, are the ids of the text. Most words of a
     corpus repeat, which makes this several times faster than encoding texts.
     Strings of special tokens inside a text are ordinary text.
+
+    ``remember`` bounds the recent pieces; as many older ones are kept.
     """
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        normalizer = self._tokenizer.normalizer
+        self._lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._remember = remember
-        self._known: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _folded(self, text: str) -> str:
+        """The text in lower case if the tokenizer can't tell the difference, so that more pieces repeat."""
+        lower = text.lower()
+        same = "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)
+        return lower if same else text
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        if self._lower:
+            texts = [self._folded(t) for t in texts]
+        if len(self._recent) > self._remember:
+            self._older, self._recent = self._recent, {}
         pieces = [_PIECE.findall(t) for t in texts]
-        if len(self._known) > self._remember:
-            self._known.clear()
-        new = list(set(chain.from_iterable(pieces)).difference(self._known))
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for piece, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, p)) for p in pieces]
+        found = [list(map(self._recent.get, p)) for p in pieces]
+        gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
+        self._learn({p[i] for p, gap in zip(pieces, gaps) for i in gap})
+        for p, f, gap in zip(pieces, found, gaps):
+            for i in gap:
+                f[i] = self._recent[p[i]]
+        return [b"".join(f) for f in found]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember new pieces; a word before a punctuation mark is shared with the word alone."""
+        stems = {}
+        for piece in pieces:
+            stem = piece.rstrip(".,!?")
+            if stem != piece and stem[-1:].isalpha():
+                stems[piece] = stem
+        wanted = pieces.difference(stems).union(stems.values(), (p[len(s) :] for p, s in stems.items()))
+        new = []
+        for piece in wanted.difference(self._recent):
+            if piece in self._older:
+                self._recent[piece] = self._older[piece]
+            else:
+                new.append(piece)
+        for piece, ids in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._recent[piece] = np.array(ids.ids, "<u4").tobytes()
+        for piece, stem in stems.items():
+            self._recent[piece] = self._recent[stem] + self._recent[piece[len(stem) :]]
 
 
 @lru_cache(maxsize=2)
@@ -57,6 +91,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def batches_of(values: list, size: int = 500):
+def batches_of(values: list, size: int = 100):
     """``values`` in slices of at most ``size``."""
     return (values[i : i + size] for i in range(0, len(values), size))
