@@ -88,7 +88,8 @@ def find_benchmark_words(
     Spans are word positions, end exclusive, merged and in order. Items are
     the ids, as text, of items with an occurring window; items without an id
     hit words but aren't listed. A NULL text has no words. At most about
-    ``block`` windows are in memory at a time.
+    ``block`` windows are in memory at a time. An existing column ``benchmark`` is
+    replaced.
     """
     windows = written(spark, item_windows(items, size), "benchmark-windows")
     blocks = max(1, -(-windows.count() // block))

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.llm.tables import written
 from civicspark.tables import read_table
 
 UNKNOWN = "und"
@@ -99,6 +100,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_langu
                 yield pd.DataFrame({"lang": language, "word": list(seen), "n": list(seen.values())})
 
     totals = sample.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    totals = written(labelled.sparkSession, totals, "language-words")
     counts: dict[str, dict[str, int]] = {}
     for language in sizes:
         top = totals.where(F.col("lang") == language).orderBy(F.desc("n"), "word").limit(words)

@@ -124,7 +124,7 @@ def judge_quality(docs: DataFrame, text: str = "text", fraction: float = 0.01) -
 
     It holds the measures of the whole text, ``base_failed``, ``kept`` and
     ``rejected_by``, the first rule of the cascade that failed. A NULL text
-    has no words, which fails the base.
+    has no words, which fails the base. An existing column ``quality`` is replaced.
     """
     order = cascade_order(docs, text, fraction)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -77,8 +77,10 @@ def scan(
 
     Unseen contents and rules are scanned first and added to the folder
     ``ledger``. Findings are ordered by start, then by the order of ``rules``.
-    A NULL text is empty, and rows with equal text get equal findings.
+    A NULL text is empty, and rows with equal text get equal findings. An
+    existing column ``findings`` is replaced.
     """
+    versions = versions.drop("findings")
     content = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
     blobs = versions.where(F.col(text) != "").select(content.alias("_blob"), F.col(text).alias("_text"))
     current = F.array(*(F.lit(r.version) for r in rules))
@@ -108,7 +110,7 @@ def scan(
     ordered = F.transform(F.array_sort(keyed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     found = current_only.groupBy("_blob").agg(ordered.alias("findings"))
     joined = versions.withColumn("_blob", content).join(found, "_blob", "left")
-    return joined.select(*(versions[c] for c in versions.columns if c != "findings"), F.coalesce("findings", F.array().cast(_FOUND)).alias("findings"))
+    return joined.select(*versions.columns, F.coalesce("findings", F.array().cast(_FOUND)).alias("findings"))
 
 
 def _read(spark: SparkSession, ledger: str) -> DataFrame | None:
