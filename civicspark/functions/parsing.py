@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # Zone-less ISO date-time text: a date, optionally followed by T or one space
 # and hh:mm, hh:mm:ss or hh:mm:ss.fraction.
-ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
 
 # Decimal number text: optional sign, digits, optionally a dot and digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Integer part of decimal number text.
 INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)"

@@ -27,7 +27,7 @@ NO_FACTOR = "Unspecified"
 # Factors listed per borough (ties at the cut included).
 FACTOR_RANK_DEPTH = 5
 
-CRASH_TIME_PATTERN = r"^([0-9]{1,2}):[0-9]{2}$"
+CRASH_TIME_PATTERN = r"^([0-9]{1,2}):[0-9]{2}\z"
 
 
 def crash_hour(c: Column | str) -> Column:

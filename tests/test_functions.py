@@ -68,6 +68,13 @@ def test_parse_double_keeps_decimal_text(spark):
     assert {r.v: r.x for r in rows} == cases
 
 
+@pytest.mark.parametrize("end", ["\n", "\r", "\r\n", "\u0085", "\u2028"])
+def test_a_line_break_after_a_value_is_bad_text(spark, end):
+    df = one_column(spark, [f"12{end}", f"2020-01-01{end}"])
+    parsed = df.select(parse_int("v"), parse_double("v"), parse_date("v"), parse_timestamp("v")).collect()
+    assert [tuple(r) for r in parsed] == [(None,) * 4] * 2
+
+
 def test_canonical_borough_rule(spark):
     cases = {
         "BROOKLYN": "Brooklyn", " queens ": "Queens", "Staten Island": "Staten Island",
