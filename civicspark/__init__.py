@@ -9,7 +9,7 @@ Layout:
 
 * ``functions`` -- Column -> Column helpers (parsing, calendar, names, labels).
 * ``operators`` -- DataFrame -> DataFrame building blocks (conforming,
-  filters, deduplication, ranked and top-k summaries, heavy hitters).
+  filters, deduplication, ranked and top-k summaries).
 * ``plans`` -- the cleaning jobs, reports, chart tables and the report job.
 * ``sources`` -- the paged record API source, landing store, JSON scans,
   cached loading and table sinks.

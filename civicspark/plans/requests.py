@@ -8,12 +8,13 @@ group keys; ranking windows and sorts run only on the aggregates.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.functions.numeric import round_half_up_ratio, round_half_up_sql
 from civicspark.operators.filters import range_filter
-from civicspark.operators.heavy_hitters import top_k_approx
 from civicspark.operators.summaries import counts, top_k, with_rank
 from civicspark.plans.cleaning import CLEAN_REQUESTS_CTES, clean_requests
 from civicspark.tables import read_table
@@ -134,7 +135,12 @@ def top_request_types_approx(clean: DataFrame, n: int = 15, eps: float = 0.001)
     """The ``n`` most frequent complaint types from mergeable Misra-Gries
     summaries, for inputs with too many distinct types to count exactly;
     ``approx_count`` is within ``eps`` times the row count of the exact count."""
-    return top_k_approx(clean, "complaint_type", n, eps)
+    # The sketch's error is 3.5 / (size of its table), of which 3/4 can be in use.
+    tracked = max(n, math.ceil(3.5 / eps))
+    top = clean.select(F.expr(f"approx_top_k(complaint_type, {n}, {tracked})").alias("top"))
+    return top.select(F.inline("top").alias("complaint_type", "approx_count")).orderBy(
+        F.desc("approx_count"), F.asc_nulls_last("complaint_type")
+    )
 
 
 def cleaned_requests_from(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from civicspark.operators.heavy_hitters import heavy_hitters, top_k_approx
 from civicspark.plans.requests import (
     cleaned_requests_from,
     request_types_distinct_approx,
@@ -51,23 +50,20 @@ def test_top_types_within_bounds(cleaned):
 
 
 @pytest.mark.parametrize("hot", ["hot", None])
-def test_heavy_hitters_bound_on_skewed_values(spark, hot):
+def test_top_types_bound_on_skewed_values(spark, hot):
     # One value (or NULL) holds a third of all rows; the rest are spread thinly.
     rng = random.Random(7)
-    values = [hot] * 3000 + [f"v{rng.randint(0, 4000)}" for _ in range(6000)] + [None] * 50
+    values = [hot] * 3000 + [f"v{rng.randint(0, 4000)}" for _ in range(6000)]
     rng.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "t string").repartition(16)
-    eps = 0.01
-    got = {r.t: r.approx_count for r in heavy_hitters(df, "t", eps).collect()}
-    exact = exact_counts([{"t": v} for v in values], "t")
-    n = len(values)
-    for value, approx in got.items():
-        assert exact[value] - eps * n <= approx <= exact[value]
-    for value, count in exact.items():
-        if count > eps * n:
-            assert value in got
-    top = top_k_approx(df, "t", 1, eps).collect()
-    assert top[0].t == hot
+    df = spark.createDataFrame([(v,) for v in values], "complaint_type string").repartition(16)
+    [top] = top_request_types_approx(df, 1, 0.01).collect()
+    assert top.complaint_type == hot and abs(top.approx_count - 3000) <= 0.01 * len(values)
+
+
+def test_equally_frequent_types_still_fill_the_list(spark):
+    df = spark.range(20_000).selectExpr("concat('t', id % 2000) AS complaint_type")
+    got = top_request_types_approx(df).collect()
+    assert len({r.complaint_type for r in got}) == 15 and all(abs(r.approx_count - 10) <= 20 for r in got)
 
 
 def test_distinct_types_within_five_percent(cleaned):
