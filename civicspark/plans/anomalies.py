@@ -5,10 +5,11 @@ same counter, direction and hour of day. Typical volume and spread are the
 median and the median absolute deviation (MAD) of that series, both from
 mergeable quantile sketches, so a counter holding a large share of all rows
 is summarised map-side instead of in one task. The robust score is the
-modified z-score ``0.6745 * (volume - median) / MAD``; intervals scoring
-above ``threshold`` in absolute value are flagged as spikes or drops. Series
-with fewer than ``min_intervals`` rows are not judged, and a series whose MAD
-is 0 flags only volumes that differ from its median.
+modified z-score ``0.6745 * (volume - median) / spread``; intervals scoring
+above ``threshold`` in absolute value are flagged as spikes or drops. The
+spread is the MAD plus ``(median + 1) / n`` for a series of ``n`` intervals:
+the fewer there are, the less sure their typical volume is, and the further
+an interval must lie from it.
 
 The per-series statistics are joined back to the rows on the series key.
 Spark's adaptive execution picks the join at run time: a broadcast when the
@@ -25,37 +26,34 @@ from civicspark.plans.traffic import cleaned_traffic_from
 
 SERIES = ("id", "direction", "hour")
 SCORE_THRESHOLD = 3.5
-MIN_INTERVALS = 8
 QUANTILE_ACCURACY = 10_000
 
 
+def _join_series(rows: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Add the statistics of each row's series; a NULL direction is a value like any other."""
+    theirs = statistics.withColumnsRenamed({key: f"_{key}" for key in SERIES})
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in SERIES]
+    return rows.join(theirs, same).drop(*(f"_{key}" for key in SERIES))
+
+
 def traffic_anomalies(
     clean: DataFrame,
     threshold: float = SCORE_THRESHOLD,
-    min_intervals: int = MIN_INTERVALS,
 ) -> DataFrame:
     """Flagged intervals with their series' median, MAD and robust score."""
     keyed = clean.where(F.col("id").isNotNull() & F.col("hour").isNotNull())
-    keys = list(SERIES)
-    centre = keyed.groupBy(*keys).agg(
+    centre = keyed.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("intervals"),
         F.percentile_approx("volume", 0.5, QUANTILE_ACCURACY).alias("typical_volume"),
-    ).where(F.col("intervals") >= min_intervals)
-    with_centre = keyed.join(centre, keys)
+    )
+    with_centre = _join_series(keyed, centre)
     deviation = F.abs(F.col("volume") - F.col("typical_volume"))
-    spread = with_centre.groupBy(*keys).agg(
+    spread = with_centre.groupBy(*SERIES).agg(
         F.percentile_approx(deviation, 0.5, QUANTILE_ACCURACY).alias("mad")
     )
-    scored = with_centre.join(spread, keys).withColumn(
-        "score",
-        F.when(
-            F.col("mad") > 0,
-            F.lit(0.6745) * (F.col("volume") - F.col("typical_volume")) / F.col("mad"),
-        ).otherwise(
-            F.when(F.col("volume") > F.col("typical_volume"), F.lit(float("inf")))
-            .when(F.col("volume") < F.col("typical_volume"), F.lit(float("-inf")))
-            .otherwise(F.lit(0.0))
-        ),
+    unsure = (F.col("typical_volume") + 1) / F.col("intervals")
+    scored = _join_series(with_centre, spread).withColumn(
+        "score", F.lit(0.6745) * (F.col("volume") - F.col("typical_volume")) / (F.col("mad") + unsure)
     )
     flagged = scored.where(F.abs("score") > threshold)
     return flagged.select(

@@ -7,10 +7,11 @@ Two kinds of place are scored, each against the other places of its borough:
 * ``street``: the street of ``incident_address`` (house number removed,
   upper case, single spaces).
 
-A place is a hotspot when its request count lies at least ``min_z`` standard
-deviations above the mean count of its borough's non-empty places of that
-kind and it holds at least ``min_requests`` requests. Each hotspot also
-reports its most frequent request type.
+A place is a hotspot when its request count lies at least ``min_z`` deviations
+above the mean count of its borough's non-empty places of that kind. The
+squared deviation is the variance of the counts plus their mean, which is what
+chance alone adds to counts, so a few requests never make a hotspot. Each
+hotspot also reports its most frequent request type.
 
 All steps are aggregations with map-side partial aggregation, so a street or
 cell holding a large share of all requests is reduced before any shuffle.
@@ -31,7 +32,6 @@ from civicspark.tables import read_table
 
 CELL_DEGREES = 0.005
 MIN_Z = 3.0
-MIN_REQUESTS = 10
 # Coordinates outside this box (latitude, longitude) are not usable.
 CITY_BOX = ((40.45, 40.95), (-74.30, -73.65))
 
@@ -51,7 +51,7 @@ def street_of(address: Column) -> Column:
     return F.when(street != "", street)
 
 
-def _scored(places: DataFrame, min_z: float, min_requests: int) -> DataFrame:
+def _scored(places: DataFrame, min_z: float) -> DataFrame:
     """Hotspots among ``(borough, place, ..., complaint_type)`` rows."""
     keys = [c for c in places.columns if c != "complaint_type"]
     by_type = places.groupBy(*keys, "complaint_type").agg(F.count(F.lit(1)).alias("n"))
@@ -60,19 +60,18 @@ def _scored(places: DataFrame, min_z: float, min_requests: int) -> DataFrame:
         F.max_by("complaint_type", F.struct(F.col("n"), F.col("complaint_type"))).alias("top_request_type"),
     )
     spread = counted.groupBy("borough").agg(
-        F.avg("requests").alias("borough_mean"), F.stddev_pop("requests").alias("_sd")
+        F.avg("requests").alias("borough_mean"), F.sqrt(F.var_pop("requests") + F.avg("requests")).alias("_sd")
     )
     scored = counted.join(spread, "borough").withColumn(
-        "z_score", F.when(F.col("_sd") > 0, (F.col("requests") - F.col("borough_mean")) / F.col("_sd"))
+        "z_score", (F.col("requests") - F.col("borough_mean")) / F.col("_sd")
     )
-    return scored.where((F.col("z_score") >= min_z) & (F.col("requests") >= min_requests))
+    return scored.where(F.col("z_score") >= min_z)
 
 
 def cell_hotspots(
     clean_requests: DataFrame,
     cell_degrees: float = CELL_DEGREES,
     min_z: float = MIN_Z,
-    min_requests: int = MIN_REQUESTS,
     box: tuple[tuple[float, float], tuple[float, float]] = CITY_BOX,
 ) -> DataFrame:
     """Grid cells with unusually many requests for their borough."""
@@ -85,7 +84,7 @@ def cell_hotspots(
         F.floor(F.col("longitude") / cell_degrees).cast("long").alias("cell_x"),
         "complaint_type",
     )
-    hot = _scored(located, min_z, min_requests)
+    hot = _scored(located, min_z)
     lat = (F.col("cell_y") + 0.5) * cell_degrees
     lon = (F.col("cell_x") + 0.5) * cell_degrees
     return hot.select(
@@ -102,13 +101,13 @@ def cell_hotspots(
 
 
 def street_hotspots(
-    clean_requests: DataFrame, min_z: float = MIN_Z, min_requests: int = MIN_REQUESTS
+    clean_requests: DataFrame, min_z: float = MIN_Z
 ) -> DataFrame:
     """Streets with unusually many requests for their borough."""
     streets = clean_requests.select(
         "borough", street_of(F.col("incident_address")).alias("street"), "complaint_type"
     ).where(F.col("street").isNotNull())
-    hot = _scored(streets, min_z, min_requests)
+    hot = _scored(streets, min_z)
     return hot.select(
         F.lit("street").alias("place_kind"),
         "borough",
@@ -126,13 +125,12 @@ def request_hotspots(
     clean_requests: DataFrame,
     cell_degrees: float = CELL_DEGREES,
     min_z: float = MIN_Z,
-    min_requests: int = MIN_REQUESTS,
 ) -> DataFrame:
     """Cell and street hotspots, strongest first. Streets are scored only when
     the table carries ``incident_address``."""
-    parts = [cell_hotspots(clean_requests, cell_degrees, min_z, min_requests)]
+    parts = [cell_hotspots(clean_requests, cell_degrees, min_z)]
     if "incident_address" in clean_requests.columns:
-        parts.append(street_hotspots(clean_requests, min_z, min_requests))
+        parts.append(street_hotspots(clean_requests, min_z))
     hot = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return hot.select(
         *[F.round(c, 2).alias(c) if c in ("borough_mean", "z_score") else F.col(c) for c in HOTSPOT_COLUMNS]

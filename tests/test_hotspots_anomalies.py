@@ -41,7 +41,7 @@ def test_hot_street_and_cell_are_found(spark):
     counts = [2] * 30 + [60]
     mean, sd = statistics.fmean(counts), statistics.pstdev(counts)
     assert street.requests == 60 and street.top_request_type == "Heat"
-    assert street.z_score == round((60 - mean) / sd, 2)
+    assert street.z_score == round((60 - mean) / (sd**2 + mean) ** 0.5, 2)
 
 
 def test_uniform_places_give_no_hotspots(spark):
@@ -55,17 +55,20 @@ def test_traffic_anomalies_match_robust_scores(spark):
     volumes = [100 + rng.randint(-5, 5) for _ in range(40)]
     volumes[7], volumes[21] = 900, 0
     rows = [("C1", "NB", "Queens", 2021, 1, d + 1, 8, "00", v) for d, v in enumerate(volumes)]
-    rows += [("C2", "SB", "Queens", 2021, 1, d + 1, 8, "00", 50) for d in range(5)]  # too short to judge
+    rows += [("C2", "SB", "Queens", 2021, 1, d + 11, 8, "00", 50 + 30 * (d == 4)) for d in range(5)]  # too few to be sure
+    rows += [("C3", None, "Queens", 2021, 2, d + 1, 8, "00", 50 + 500 * (d == 29)) for d in range(30)]
     df = spark.createDataFrame(
         rows, "id string, direction string, borough string, year int, month int, day int, hour int, mm string, volume int"
     )
-    got = {r.day: r for r in traffic_anomalies(df).collect()}
+    found = traffic_anomalies(df).collect()
+    assert [(r.id, r.direction, r.day, r.kind) for r in found if r.id != "C1"] == [("C3", None, 30, "spike")]
+    got = {r.day: r for r in found if r.id == "C1"}
     ordered = sorted(volumes)
     median = ordered[(len(ordered) + 1) // 2 - 1]
     deviations = sorted(abs(v - median) for v in volumes)
     mad = deviations[(len(deviations) + 1) // 2 - 1]
     expected = {
-        d + 1 for d, v in enumerate(volumes) if abs(0.6745 * (v - median) / mad) > 3.5
+        d + 1 for d, v in enumerate(volumes) if abs(0.6745 * (v - median) / (mad + (median + 1) / 40)) > 3.5
     }
     assert set(got) == expected
     assert got[8].kind == "spike" and got[22].kind == "drop"
