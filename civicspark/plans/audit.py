@@ -31,8 +31,8 @@ from civicspark.plans.cleaning import (
     CLEAN_REQUESTS_CTES,
     CLEAN_TRAFFIC_CTES,
     CleanedTable,
+    canonical_rows,
     deduplicate,
-    derive,
     first_failure,
     typed_rows,
     write_cleaned,
@@ -71,23 +71,19 @@ def rejected_rows(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
         .groupBy("reason", "record")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    valid = derive(typed.where(F.col("_reason").isNull()).drop("_reason"), spec)
-    valid_copies = valid.select(_as_record(valid).alias("record")).groupBy("record").agg(
-        F.count(F.lit(1)).alias("_valid")
-    )
+    valid = canonical_rows(typed.where(F.col("_reason").isNull()).drop("_reason"), spec)
+    counted = valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("_valid"))
     if spec.key and spec.key in valid.columns:
-        survivors = deduplicate(valid, spec)
-        kept_copies = survivors.select(_as_record(survivors).alias("record")).groupBy("record").agg(
-            F.count(F.lit(1)).alias("_kept")
-        )
-        counted = valid_copies.join(kept_copies, "record", "left")
-        kept = F.coalesce(F.col("_kept"), F.lit(0))
+        survivors = deduplicate(counted.drop("_valid"), spec)
+        kept = survivors.select(*(F.col(c).alias(f"_{c}") for c in valid.columns), F.lit(1).alias("_kept"))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in valid.columns]
+        counted = counted.join(kept, same, "left")
+        rows = F.col("_valid") - F.coalesce("_kept", F.lit(0))
     else:
         # Removing exact repeats keeps one copy of every record.
-        counted, kept = valid_copies, F.lit(1)
-    duplicates = counted.select(
-        F.lit("duplicate").alias("reason"), "record", (F.col("_valid") - kept).alias("rows")
-    ).where(F.col("rows") > 0)
+        rows = F.col("_valid") - 1
+    dropped = counted.withColumn("rows", rows).where(F.col("rows") > 0)
+    duplicates = dropped.select(F.lit("duplicate").alias("reason"), _as_record(valid).alias("record"), "rows")
     return invalid.unionByName(duplicates).select(
         F.lit(spec.dataset).alias("dataset"), "reason", "record", "rows"
     )

@@ -103,14 +103,20 @@ def first_failure(spec: CleaningSpec) -> Column:
     return expr
 
 
+def canonical_rows(valid: DataFrame, spec: CleaningSpec) -> DataFrame:
+    """The borough column in canonical spelling, where the table has one.
+
+    Duplicates are judged on these rows; what ``derive`` adds follows from
+    them and can't tell two rows apart.
+    """
+    if spec.borough_from != "borough" or "borough" not in valid.columns:
+        return valid
+    return valid.withColumn("borough", canonical_borough("borough"))
+
+
 def derive(valid: DataFrame, spec: CleaningSpec) -> DataFrame:
-    """Canonical borough, calendar parts and elapsed hours, in one projection."""
-    cols: list[Column] = []
-    for c in valid.columns:
-        if c == "borough" and spec.borough_from == "borough":
-            cols.append(canonical_borough("borough").alias("borough"))
-        else:
-            cols.append(F.col(c))
+    """Borough (from a column of another name), calendar parts and elapsed hours, in one projection."""
+    cols: list[Column] = [F.col(c) for c in valid.columns]
     if spec.borough_from != "borough" and spec.borough_from in valid.columns:
         cols.append(canonical_borough(spec.borough_from).alias("borough"))
     if spec.calendar_from:
@@ -130,12 +136,13 @@ def deduplicate(df: DataFrame, spec: CleaningSpec) -> DataFrame:
 
 def valid_rows(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     """Typed rows that pass every check, with derived columns, before dedup."""
-    return derive(typed_rows(raw, spec, only_valid_text=True).where(passes_all(spec)), spec)
+    return derive(canonical_rows(typed_rows(raw, spec, only_valid_text=True).where(passes_all(spec)), spec), spec)
 
 
 def clean(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     """Apply a cleaning spec to a raw table."""
-    return deduplicate(valid_rows(raw, spec), spec)
+    valid = typed_rows(raw, spec, only_valid_text=True).where(passes_all(spec))
+    return derive(deduplicate(canonical_rows(valid, spec), spec), spec)
 
 
 def clean_requests(raw: DataFrame) -> DataFrame:
