@@ -5,7 +5,8 @@ JSON lines (``<root>/<dataset>.jsonl``), and finally a fetch. A tier is a hit
 only when it holds a complete version (``_SUCCESS`` present), so a folder left
 by an interrupted run is never taken for a cache. Whatever tier supplies the
 data, the columnar copy is written first and the rows returned are always
-read back from it, conformed to the requested schema.
+read back from it, conformed to the requested schema. A copy without some
+requested column is rebuilt from the JSON lines with the columns of both.
 """
 
 from __future__ import annotations
@@ -53,11 +54,14 @@ def load_cached(
     api_dataset(dataset)
     fields = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
     columnar = columnar_folder(root, dataset)
-    if not has_table(spark, columnar):
+    stored = read_table(spark, columnar).schema if has_table(spark, columnar) else StructType()
+    missing = [f for f in fields if f.name not in stored.names]
+    if missing or not stored.names:
         lines_folder = storage.current_version(spark, jsonl.dataset_folder(root, dataset))
         if lines_folder is None:
             if fetch is None:
                 raise FileNotFoundError(f"{dataset}: no complete cache under {root} and no fetcher")
             lines_folder = jsonl.write_jsonl(fetch(), root, [dataset])[dataset]
-        write_table(jsonl.read_records(spark, lines_folder, fields), columnar, overwrite=True)
+        wanted = StructType([*stored.fields, *missing])
+        write_table(jsonl.read_records(spark, lines_folder, wanted), columnar, overwrite=True)
     return conform_to(read_table(spark, columnar), fields)

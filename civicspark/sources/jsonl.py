@@ -47,8 +47,11 @@ def trimmed_record(c: Column | str = "record") -> Column:
 def line_problem(c: Column | str = "record") -> Column:
     """``empty``, ``malformed`` or NULL (the line is a JSON object)."""
     t = trimmed_record(c)
-    parsed = F.from_json(t, "map<string,string>", STRICT_JSON)
-    is_object = parsed.isNotNull() & t.startswith("{") & t.endswith("}")
+    # The parser ignores what follows a complete object. Inside another object
+    # such text breaks the outer one or adds fields to it.
+    outer = F.concat(F.lit('{"record":'), t, F.lit(',"end":1}'))
+    parsed = F.from_json(outer, "map<string,string>", STRICT_JSON)
+    is_object = F.coalesce(F.size(parsed) == 2, F.lit(False)) & t.startswith("{") & t.endswith("}")
     return (
         F.when(F.coalesce(t, F.lit("")) == "", F.lit("empty"))
         .when(~is_object, F.lit("malformed"))
@@ -107,7 +110,7 @@ def write_jsonl(landing: DataFrame, root: str, datasets: Iterable[str]) -> dict[
 
 
 # One envelope line as written by ``envelope``.
-ENVELOPE_PATTERN = r'^\{"page_offset":(-?[0-9]+),"line_no":(-?[0-9]+),"record":(.*)\}$'
+ENVELOPE_PATTERN = r'(?s)^\{"page_offset":(-?[0-9]+),"line_no":(-?[0-9]+),"record":(.*)\}$'
 
 
 def read_jsonl_lines(spark: SparkSession, path: str, dataset: str) -> DataFrame:

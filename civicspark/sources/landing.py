@@ -87,6 +87,8 @@ def land(lines: DataFrame, root: str) -> str | None:
     new = lines.select(*LANDING_COLUMNS)
     if complete_batches(spark, root):
         new = new.join(landed_pages(spark, root), list(PAGE_KEY), "left_anti")
+        if new.isEmpty():
+            return None
     path = f"{root.rstrip('/')}/batch-{uuid.uuid4().hex}"
     new.write.mode("errorifexists").partitionBy("dataset").parquet(path)
     return path

@@ -1,19 +1,18 @@
 """Paged record API as a Spark data source.
 
-The scan of one dataset is planned as ``ceil(cap / page_size)`` page requests
-at offsets ``0, p, 2p, ...``; the last request is shortened so that exactly
-``min(cap, N)`` records come back. Pages are grouped into at most
+The feed is first asked for its number of records N. The scan is then planned
+as page requests at offsets ``0, p, 2p, ...`` up to N, or to a smaller cap, and
+the last request is shortened to fit. Pages are grouped into at most
 ``max_partitions`` input partitions, which bounds the number of concurrent
-requests; each partition fetches its pages in order on an executor and stops
-after a page shorter than requested. A page that fails raises, so the task
-and, after its retries, the whole scan fail: a scan never returns a silent
-gap.
+requests; each partition fetches its pages in order on an executor. A page
+that fails or holds fewer records than requested raises, so the task and,
+after its retries, the whole scan fail: a scan never returns a silent gap.
 
 Output rows are ``(dataset, position, record)``: the record's position in the
 feed and its text exactly as served; parsing happens later.
 
-Page fetchers are plain objects with ``fetch(dataset, offset, limit) ->
-list[str]``. ``HttpPageFetcher`` talks to the city's API; its access token is
+Page fetchers are plain objects with ``count(dataset) -> int`` and
+``fetch(dataset, offset, limit) -> list[str]``. ``HttpPageFetcher`` talks to the city's API; its access token is
 read from an environment variable on the executors, so it never appears in
 options, plans or logs. Code in this module runs in Python workers, so it
 uses only the standard library and PySpark, and is shipped by value.
@@ -51,15 +50,21 @@ class HttpPageFetcher:
         self.token_env = token_env
         self.timeout = timeout
 
+    def count(self, dataset: str) -> int:
+        [row] = self._query(dataset, {"$select": "count(*) AS records"})
+        return int(row["records"])
+
     def fetch(self, dataset: str, offset: int, limit: int) -> list[str]:
-        query = urllib.parse.urlencode({"$limit": limit, "$offset": offset, "$order": ":id"})
-        request = urllib.request.Request(f"{self.endpoints[dataset]}?{query}")
+        records = self._query(dataset, {"$limit": limit, "$offset": offset, "$order": ":id"})
+        return [json.dumps(r, ensure_ascii=False) for r in records]
+
+    def _query(self, dataset: str, parameters: dict) -> list[dict]:
+        request = urllib.request.Request(f"{self.endpoints[dataset]}?{urllib.parse.urlencode(parameters)}")
         token = os.environ.get(self.token_env)
         if token:
             request.add_header("X-App-Token", token)
         with urllib.request.urlopen(request, timeout=self.timeout) as response:
-            records = json.load(response)
-        return [json.dumps(r, ensure_ascii=False) for r in records]
+            return json.load(response)
 
 
 def plan_pages(cap: int, page_size: int) -> list[tuple[int, int]]:
@@ -89,7 +94,7 @@ class PagedReader(DataSourceReader):
 
     def partitions(self):
         runs = group_pages(plan_pages(self.cap, self.page_size), self.max_partitions)
-        return [PageRun(run) for run in runs]
+        return [PageRun(run) for run in runs] or [PageRun([])]  # Spark wants a partition for an empty feed too
 
     def read(self, partition: PageRun):
         for offset, limit in partition.pages:
@@ -97,7 +102,7 @@ class PagedReader(DataSourceReader):
             for i, line in enumerate(lines):
                 yield (self.dataset, offset + i, line)
             if len(lines) < limit:
-                return
+                raise IOError(f"{self.dataset}: page at {offset} has {len(lines)} of {limit} records")
 
 
 class PagedRecordSource(DataSource):
@@ -142,16 +147,17 @@ def paged_scan(
     cap: int | None = None,
     max_partitions: int = 16,
 ) -> DataFrame:
-    """Scan ``dataset`` from the paged API up to ``cap`` records (default: its
-    catalog row cap) in pages of ``page_size`` (default and maximum: the API's
+    """Scan ``dataset`` from the paged API, all of it or its first ``cap``
+    records, in pages of ``page_size`` (default and maximum: the API's
     largest page)."""
     from civicspark.catalog import MAX_PAGE_SIZE, api_dataset
 
-    meta = api_dataset(dataset)
+    api_dataset(dataset)
     page_size = MAX_PAGE_SIZE if page_size is None else page_size
     if not 0 < page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"page size must lie in 1..{MAX_PAGE_SIZE}, got {page_size}")
-    cap = meta.row_cap if cap is None else cap
+    total = fetcher.count(dataset)
+    cap = total if cap is None else min(cap, total)
     source = bind_fetcher(fetcher)
     spark.dataSource.register(source)
     return (

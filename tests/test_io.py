@@ -7,6 +7,7 @@ Records and pages here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
 import sys
@@ -21,7 +22,7 @@ from civicspark.plans.materialize import write_and_read_back
 from civicspark.sources import jsonl
 from civicspark.sources.cache import load_cached
 from civicspark.sources.landing import land, read_landing
-from civicspark.sources.paged import group_pages, paged_scan, plan_pages
+from civicspark.sources.paged import HttpPageFetcher, group_pages, paged_scan, plan_pages
 from civicspark.sources.sinks import TableExistsError, read_table, write_table
 from civicspark.tables import read_table as read_raw
 
@@ -67,7 +68,7 @@ def test_landing_keeps_latest_landing_of_each_page(spark, scratch):
     root = f"{scratch}/landing"
     land(first, root)
     # A page that is already landed is skipped on restart.
-    assert land(lines(spark, [("collisions", 1000, 0, t2, '{"a": "x"}')]), root) is not None
+    assert land(lines(spark, [("collisions", 1000, 0, t2, '{"a": "x"}')]), root) is None
     rows = {(r.page_offset, r.line_no): r.record for r in read_landing(spark, root).collect()}
     assert rows == {(0, 0): '{"a": "1"}', (0, 1): '{"a": "2"}', (1000, 0): '{"a": "3"}'}
     # The same page fetched again in one batch with a later time replaces its lines.
@@ -92,19 +93,26 @@ def test_jsonl_validation_quarantine_and_skip(spark, scratch):
         "",
         "   ",
         "[1, 2]",
+        '{"a":"1"}{"b":"2"}',
+        '{"a":"1"} junk }',
+        '{"a":"1"}}',
+        '{"a":"1"},"b":{}',
+        '{"text": "line\u2028and\u0085break", "text": "again"}',
+        "{}",
     ]
     landing = lines(spark, [("311_requests", 0, i, t, r) for i, r in enumerate(records)])
     bad = {r.line_no: r.reason for r in jsonl.quarantine(landing).collect()}
-    assert bad == {2: "malformed", 3: "malformed", 4: "empty", 5: "empty", 6: "malformed"}
+    assert bad == {2: "malformed", 3: "malformed", 4: "empty", 5: "empty", **dict.fromkeys(range(6, 11), "malformed")}
     folders = jsonl.write_jsonl(landing, f"{scratch}/jsonl", ["311_requests"])
     back = jsonl.read_jsonl_lines(spark, folders["311_requests"], "311_requests").collect()
     assert [json.loads(r.record) for r in sorted(back, key=lambda r: r.line_no)] == [
-        json.loads(records[0]), json.loads(records[1])
+        json.loads(records[i]) for i in (0, 1, 11, 12)
     ]
+    assert "line\u2028and\u0085break" in [r.record for r in back if r.line_no == 11][0]
     assert len(back) + len(bad) == len(records)
     typed = jsonl.read_records(spark, folders["311_requests"], "name string, ok string, n string, text string")
     assert sorted(((r.name, r.ok, r.n, r.text) for r in typed.collect()), key=str) == sorted(
-        [("O'Brien", "true", None, None), (None, None, None, "café é")], key=str
+        [("O'Brien", "true", None, None), (None, None, None, "café é"), (None, None, None, "again"), (None,) * 4], key=str
     )
     # A complete folder is not written again.
     again = jsonl.write_jsonl(landing.limit(0), f"{scratch}/jsonl", ["311_requests"])
@@ -123,6 +131,9 @@ def test_load_cached_tiers(spark, scratch):
     first = load_cached(spark, "collisions", "collision_id string, borough string", root, fetch)
     second = load_cached(spark, "collisions", "collision_id string, borough string", root, fetch)
     assert [tuple(r) for r in first.collect()] == [("7", None)] == [tuple(r) for r in second.collect()]
+    # A later call with more columns gets their values, not NULL.
+    wider = load_cached(spark, "collisions", "extra string, collision_id string", root, fetch)
+    assert [tuple(r) for r in wider.collect()] == [("1", "7")]
     assert len(calls) == 1
     with pytest.raises(ValueError, match="311_requests, collisions, traffic_volume"):
         load_cached(spark, "bikes", "x string", root, fetch)
@@ -135,6 +146,10 @@ class FolderPages:
         self.path = path
         self.fail_at = fail_at
 
+    def count(self, dataset):
+        with open(self.path) as f:
+            return len(json.load(f))
+
     def fetch(self, dataset, offset, limit):
         if self.fail_at is not None and offset == self.fail_at:
             raise IOError("page failed")
@@ -164,6 +179,34 @@ def test_paged_scan_fails_on_a_failed_page(spark, scratch):
         paged_scan(spark, "collisions", FolderPages(path), page_size=60_000)
 
 
+def test_paged_scan_reads_the_whole_feed_and_fails_on_a_short_page(spark, scratch):
+    path = f"{scratch}/records.json"
+    with open(path, "w") as f:
+        json.dump([{"id": str(i)} for i in range(30)], f)
+    assert paged_scan(spark, "collisions", FolderPages(path), page_size=7).count() == 30
+
+    class ShortPages(FolderPages):
+        def fetch(self, dataset, offset, limit):
+            return super().fetch(dataset, offset, limit)[: 3 if offset == 10 else limit]
+
+    with pytest.raises(Exception, match="page at 10 has 3 of 10 records"):
+        paged_scan(spark, "collisions", ShortPages(path), page_size=10).collect()
+
+
+def test_http_fetcher_counts_and_pages(monkeypatch):
+    asked = []
+
+    def urlopen(request, timeout):
+        asked.append((request.full_url, request.get_header("X-app-token")))
+        return io.BytesIO(b'[{"records": "12"}]' if "count" in request.full_url else '[{"a": "é"}]'.encode())
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    monkeypatch.setenv("CITY_DATA_APP_TOKEN", "made-up")
+    fetcher = HttpPageFetcher({"collisions": "https://example.org/c.json"})
+    assert fetcher.count("collisions") == 12 and fetcher.fetch("collisions", 10, 5) == ['{"a": "é"}']
+    assert "%24limit=5&%24offset=10" in asked[1][0] and asked[1][1] == "made-up"
+
+
 def test_page_plan_and_bounded_runs():
     pages = plan_pages(500_000, 50_000)
     assert len(pages) == 10 and pages[0] == (0, 50_000) and pages[-1] == (450_000, 50_000)
