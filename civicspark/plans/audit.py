@@ -9,12 +9,9 @@ that applies: a failed validity check of the spec, or ``duplicate`` for rows
 removed by deduplication. Each distinct dropped record is stored once with
 its number of dropped copies (``rows``), so a group of identical copies, however
 large, is one aggregated row and never has to be rebuilt copy by copy in one
-task. Duplicates are the multiset difference between valid rows and
-survivors, computed as a join of two aggregates on the whole record: valid
-copies per record minus survivors per record. Both aggregations combine
-map-side, and after them each record is a single row on each side. Where
-deduplication removes exact repeats, one copy of every record survives, so
-the valid copies per record minus one suffice.
+task. Duplicates are valid copies per record minus the copy that survives;
+records are compared by their typed columns, and only dropped ones become
+JSON.
 """
 
 from __future__ import annotations
