@@ -13,15 +13,18 @@ import numpy as np
 # also counts U+001C to U+001F as white space; the standard doesn't.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
+_MARKS = ".,!?;:$&%#*"
+
 
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces seen before.
 
     A piece is a run of white space with the word after it. Word-splitting
     tokenizers never join a character to white space that follows it, nor a
-    letter to a following full stop, comma, exclamation or question mark. So
-    the ids of the pieces, in order, are the ids of the text. Most words of a
-    corpus repeat, which makes this several times faster than encoding texts.
+    letter to a punctuation mark of ``_MARKS`` beside it. So the ids of the
+    pieces, in order, are the ids of the text. Most words of a corpus repeat,
+    which makes this several times faster than encoding texts. New words are
+    encoded together with a comma between them, whose id parts them again.
     Strings of special tokens inside a text are ordinary text.
 
     ``remember`` bounds the recent pieces; as many older ones are kept.
@@ -35,6 +38,7 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True
         normalizer = self._tokenizer.normalizer
         self._lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._comma = self._tokenizer.encode("a,", add_special_tokens=False).ids[-1]
         self._remember = remember
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -60,22 +64,33 @@ class PieceEncoder:
                 f[i] = self._recent[p[i]]
         return [b"".join(f) for f in found]
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, pieces: set[str]) -> None:
         """Remember new pieces; a word before a punctuation mark is shared with the word alone."""
         stems = {}
         for piece in pieces:
-            stem = piece.rstrip(".,!?")
+            stem = piece.rstrip(_MARKS)
             if stem != piece and stem[-1:].isalpha():
                 stems[piece] = stem
         wanted = pieces.difference(stems).union(stems.values(), (p[len(s) :] for p, s in stems.items()))
-        new = []
+        words, others = [], []
         for piece in wanted.difference(self._recent):
             if piece in self._older:
                 self._recent[piece] = self._older[piece]
+            elif piece.lstrip(" \t\n").isalpha():
+                words.append(piece)
             else:
-                new.append(piece)
-        for piece, ids in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._recent[piece] = np.array(ids.ids, "<u4").tobytes()
+                others.append(piece)
+        for piece, ids in zip(others, self._encode(others)):
+            self._recent[piece] = ids.tobytes()
+        if words:
+            [ids] = self._encode([",".join(words) + ","])
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(words, np.flatnonzero(ids == self._comma).tolist(), strict=True):
+                self._recent[piece] = data[4 * start : 4 * end]
+                start = end + 1
         for piece, stem in stems.items():
             self._recent[piece] = self._recent[stem] + self._recent[piece[len(stem) :]]
 

@@ -14,7 +14,7 @@ from civicspark.llm.tokens import PieceEncoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 #: Made-up text with what splits words in unusual places.
-ODD = st.text(st.sampled_from("aBé Σςß1_'’.,!?-\n\t\r  \x1c\x85́İK漢🙂<|>"), max_size=40)
+ODD = st.text(st.sampled_from("aBé Σςß1_'’.,!?;:$&%#*-\n\t\r  \x1c\x85́İK漢🙂<|>"), max_size=40)
 
 
 @pytest.mark.parametrize("name", FILES)
