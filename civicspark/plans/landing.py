@@ -94,7 +94,7 @@ LATEST_LANDING_CTE = """latest AS (
   QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY dataset, page_offset)
 )"""
 
-_TRIMMED_CTE = LATEST_LANDING_CTE + """,
+CHECKED_LINES_CTE = LATEST_LANDING_CTE + """,
 trimmed AS (
   SELECT dataset, page_offset, line_no, record,
          trim(record, ' ' || chr(9) || chr(13) || chr(10)) AS t FROM latest
@@ -109,11 +109,11 @@ checked AS (
 
 LANDING_RESTART_SQL = f"WITH {LATEST_LANDING_CTE} SELECT * FROM latest"
 
-JSONL_LANDING_SQL = f"""WITH {_TRIMMED_CTE}
+JSONL_LANDING_SQL = f"""WITH {CHECKED_LINES_CTE}
 SELECT dataset, page_offset, line_no, regexp_replace(t, '[\\r\\n]+', ' ', 'g') AS record
 FROM checked WHERE reason IS NULL"""
 
-LANDING_QUARANTINE_SQL = f"""WITH {_TRIMMED_CTE}
+LANDING_QUARANTINE_SQL = f"""WITH {CHECKED_LINES_CTE}
 SELECT dataset, page_offset, line_no, reason, record FROM checked WHERE reason IS NOT NULL"""
 
 
@@ -122,15 +122,15 @@ def _fields_sql(ddl: str) -> str:
     return ", ".join(f"json_extract_string(t, '$.{n}') AS {n}" for n in names)
 
 
-JSON_SCAN_SCHEMA_SQL = f"""WITH {_TRIMMED_CTE}
+JSON_SCAN_SCHEMA_SQL = f"""WITH {CHECKED_LINES_CTE}
 SELECT {_fields_sql(TRAFFIC_RECORD_SCHEMA)} FROM checked
 WHERE reason IS NULL AND dataset = 'traffic_volume'"""
 
-LOAD_CACHED_SQL = f"""WITH {_TRIMMED_CTE}
+LOAD_CACHED_SQL = f"""WITH {CHECKED_LINES_CTE}
 SELECT {_fields_sql(REQUEST_RECORD_SCHEMA)} FROM checked
 WHERE reason IS NULL AND dataset = '311_requests'"""
 
-JSON_SCAN_INFERRED_SQL = f"""WITH {_TRIMMED_CTE}
+JSON_SCAN_INFERRED_SQL = f"""WITH {CHECKED_LINES_CTE}
 SELECT json_extract_string(t, '$.borough') AS borough,
        json_extract_string(t, '$.collision_id') AS collision_id,
        json_extract_string(t, '$.crash_date') AS crash_date,

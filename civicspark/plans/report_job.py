@@ -99,7 +99,16 @@ def run_report_job(
     datasets: Sequence[str] | None = None,
     concurrent_reports: int = 4,
 ) -> DataFrame:
-    """Run the job over the raw tables of ``data_dir`` into ``out_dir``.
+    """Run the job over the raw tables of ``data_dir`` into ``out_dir``."""
+    raws = {d: read_table(spark, data_dir, RAW_TABLES[JOB_DATASETS[d]]) for d in chosen_datasets(datasets)}
+    written = write_reports(spark, raws, out_dir, concurrent_reports)
+    return spark.createDataFrame([(d, n, rows) for d, n, _, rows in written], "dataset string, report string, row_count bigint")
+
+
+def write_reports(
+    spark: SparkSession, raws: dict[str, DataFrame], out_dir: str, concurrent_reports: int = 4
+) -> list[tuple[str, str, str, int]]:
+    """Clean raw tables by job name and write their reports: ``(dataset, report, path, rows)`` of each.
 
     Every table is written as a new version of its folder, so running the
     job again into the same ``out_dir`` supersedes the earlier results (once
@@ -109,17 +118,13 @@ def run_report_job(
     each report is a small aggregate of the cleaned table, so running several
     Spark jobs together keeps the executors busy.
     """
-    chosen = chosen_datasets(datasets)
-    raws = {}
-    for d in chosen:
+    for d, raw in raws.items():
         spec = SPECS[JOB_DATASETS[d]]
-        raw = read_table(spark, data_dir, RAW_TABLES[spec.dataset])
         require_columns(normalize_headers(raw), spec.required, spec.dataset)
-        raws[d] = raw
 
     results, stages = [], []
     with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
-        for d in chosen:
+        for d in raws:
             spec = SPECS[JOB_DATASETS[d]]
             cleaned = write_cleaned(raws[d], spec, f"{out_dir}/cleaned/{spec.dataset}", overwrite=True)
             stages.append(cleaned)
@@ -139,10 +144,10 @@ def run_report_job(
                 if not build
             ]
             written.update(f.result() for f in shaped)
-            results += [(d, n, written[n][1]) for n, *_ in REPORTS[d]]
+            results += [(d, n, *written[n]) for n, *_ in REPORTS[d]]
     if stages:
         write_table(stage_table(spark, stages), f"{out_dir}/stage_counts", overwrite=True)
-    return spark.createDataFrame(results, "dataset string, report string, row_count bigint")
+    return results
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:

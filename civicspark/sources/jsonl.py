@@ -143,3 +143,9 @@ def read_records(spark: SparkSession, path: str, schema=None) -> DataFrame:
     fields = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
     env = spark.read.schema(StructType([StructField("record", fields)])).json(path)
     return env.select("record.*")
+
+
+def field_names(spark: SparkSession, path: str) -> list[str]:
+    """Every top-level field name in the records of a folder, sorted."""
+    keys = spark.read.schema("record map<string,string>").json(path).select(F.explode(F.map_keys("record")).alias("name"))
+    return sorted(r.name for r in keys.distinct().collect())

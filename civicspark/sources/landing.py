@@ -51,7 +51,7 @@ def complete_batches(spark: SparkSession, root: str) -> list[str]:
     return [
         f"{root}/{name}"
         for name in storage.list_dirs(spark, root)
-        if name.startswith("batch-") and storage.is_complete(spark, f"{root}/{name}")
+        if name.startswith("batch=") and storage.is_complete(spark, f"{root}/{name}")
     ]
 
 
@@ -64,7 +64,7 @@ def landed_lines(spark: SparkSession, root: str) -> DataFrame:
     paths = complete_batches(spark, root)
     if not paths:
         return spark.createDataFrame([], LANDING_SCHEMA)
-    return spark.read.schema(LANDING_SCHEMA).parquet(*paths).select(*LANDING_COLUMNS)
+    return spark.read.schema(LANDING_SCHEMA).option("basePath", root).parquet(*paths).select(*LANDING_COLUMNS)
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -77,18 +77,20 @@ def landed_pages(spark: SparkSession, root: str) -> DataFrame:
     return landed_lines(spark, root).select(*PAGE_KEY).distinct()
 
 
+def append_batch(lines: DataFrame, root: str) -> str:
+    """Write lines of whole pages as a new batch; returns its path."""
+    path = f"{root.rstrip('/')}/batch={uuid.uuid4().hex}"
+    lines.select(*LANDING_COLUMNS).write.mode("errorifexists").partitionBy("dataset").parquet(path)
+    return path
+
+
 def land(lines: DataFrame, root: str) -> str | None:
     """Land fetched page lines into the store, skipping pages already landed.
 
     ``lines`` holds whole pages. Returns the new batch path, or ``None`` when
-    every page was already landed.
+    there is no new page.
     """
     spark = lines.sparkSession
-    new = lines.select(*LANDING_COLUMNS)
     if complete_batches(spark, root):
-        new = new.join(landed_pages(spark, root), list(PAGE_KEY), "left_anti")
-        if new.isEmpty():
-            return None
-    path = f"{root.rstrip('/')}/batch-{uuid.uuid4().hex}"
-    new.write.mode("errorifexists").partitionBy("dataset").parquet(path)
-    return path
+        lines = lines.join(landed_pages(spark, root), list(PAGE_KEY), "left_anti")
+    return None if lines.isEmpty() else append_batch(lines, root)

@@ -85,16 +85,12 @@ class PageRun(InputPartition):
 
 
 class PagedReader(DataSourceReader):
-    def __init__(self, fetcher, dataset: str, page_size: int, cap: int, max_partitions: int) -> None:
-        self.fetcher = fetcher
-        self.dataset = dataset
-        self.page_size = page_size
-        self.cap = cap
-        self.max_partitions = max_partitions
+    def __init__(self, source: type[PagedRecordSource]) -> None:
+        self.fetcher, self.dataset = source.fetcher, source.dataset
+        self.runs = group_pages(source.pages, source.max_partitions)
 
     def partitions(self):
-        runs = group_pages(plan_pages(self.cap, self.page_size), self.max_partitions)
-        return [PageRun(run) for run in runs] or [PageRun([])]  # Spark wants a partition for an empty feed too
+        return [PageRun(run) for run in self.runs] or [PageRun([])]  # Spark wants a partition for an empty feed too
 
     def read(self, partition: PageRun):
         for offset, limit in partition.pages:
@@ -106,37 +102,41 @@ class PagedReader(DataSourceReader):
 
 
 class PagedRecordSource(DataSource):
-    """Options: ``dataset``, ``page_size``, ``cap``, ``max_partitions``. The
-    fetcher is bound by ``bind_fetcher``."""
+    """``scan_pages`` makes a subclass for each scan, with its own name, fetcher and pages."""
 
     fetcher = None
-
-    @classmethod
-    def name(cls) -> str:
-        return "city_paged_records"
+    dataset = ""
+    pages: list[tuple[int, int]] = []
+    max_partitions = 16
 
     def schema(self) -> str:
         return RECORD_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        opts = self.options
-        return PagedReader(
-            self.fetcher,
-            opts["dataset"],
-            int(opts["page_size"]),
-            int(opts["cap"]),
-            int(opts.get("max_partitions", "16")),
-        )
-
-
-def bind_fetcher(fetcher) -> type[PagedRecordSource]:
-    """A source class, under its own name, that fetches with ``fetcher``."""
+        return PagedReader(type(self))
+
+
+def scan_pages(
+    spark: SparkSession, dataset: str, fetcher, pages: list[tuple[int, int]], max_partitions: int = 16
+) -> DataFrame:
+    """The records of some pages, each given as ``(offset, limit)``."""
     name = f"city_paged_records_{uuid.uuid4().hex[:12]}"
-    return type(
-        "BoundPagedRecordSource",
-        (PagedRecordSource,),
-        {"fetcher": fetcher, "name": classmethod(lambda cls: name)},
-    )
+    bound = {
+        "name": classmethod(lambda cls: name), "fetcher": fetcher, "dataset": dataset, "pages": pages,
+        "max_partitions": max_partitions,
+    }
+    spark.dataSource.register(type("BoundPagedRecordSource", (PagedRecordSource,), bound))
+    return spark.read.format(name).load()
+
+
+def checked_page_size(page_size: int | None) -> int:
+    """The API's largest page by default; sizes that it doesn't serve fail."""
+    from civicspark.catalog import MAX_PAGE_SIZE
+
+    page_size = MAX_PAGE_SIZE if page_size is None else page_size
+    if not 0 < page_size <= MAX_PAGE_SIZE:
+        raise ValueError(f"page size must lie in 1..{MAX_PAGE_SIZE}, got {page_size}")
+    return page_size
 
 
 def paged_scan(
@@ -150,21 +150,10 @@ def paged_scan(
     """Scan ``dataset`` from the paged API, all of it or its first ``cap``
     records, in pages of ``page_size`` (default and maximum: the API's
     largest page)."""
-    from civicspark.catalog import MAX_PAGE_SIZE, api_dataset
+    from civicspark.catalog import api_dataset
 
     api_dataset(dataset)
-    page_size = MAX_PAGE_SIZE if page_size is None else page_size
-    if not 0 < page_size <= MAX_PAGE_SIZE:
-        raise ValueError(f"page size must lie in 1..{MAX_PAGE_SIZE}, got {page_size}")
+    page_size = checked_page_size(page_size)
     total = fetcher.count(dataset)
     cap = total if cap is None else min(cap, total)
-    source = bind_fetcher(fetcher)
-    spark.dataSource.register(source)
-    return (
-        spark.read.format(source.name())
-        .option("dataset", dataset)
-        .option("page_size", str(page_size))
-        .option("cap", str(cap))
-        .option("max_partitions", str(max_partitions))
-        .load()
-    )
+    return scan_pages(spark, dataset, fetcher, plan_pages(cap, page_size), max_partitions)
