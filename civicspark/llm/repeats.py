@@ -1,10 +1,10 @@
-"""Passages that stand in more than one document, by a sparse suffix array.
+"""Passages that stand in more than one document, by hashes of all their windows.
 
-Only suffixes at selected words are kept. The selection depends on nothing but
-the words around a place, so equal passages keep equal suffixes. The suffixes
-are sorted over all executors by hashes of the words that follow and precede
-them, which puts those with the longest common text side by side. Neighbours
-from different documents are then compared word by word in both directions.
+A passage of 50 words is a window. Each window has an anchor, that of its places
+whose next 20 words have the smallest hash, so equal windows have equal anchors.
+Neighbouring windows with one anchor form a run. Runs whose anchor words stand in
+one document only are dropped. Where runs with the same anchor words differ, the
+windows in them are compared one by one; equal runs are compared as a whole.
 """
 
 from __future__ import annotations
@@ -14,17 +14,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.llm.tables import written
 from civicspark.tables import read_table
 
-#: Words hashed at each place; a passage is found by its first place with that many words left in it.
+#: Words hashed at each place to find the anchors.
 _GRAM = 20
-_CONTEXT = 16
+#: Windows in a run at most, so that a long has a bit for each.
+_RUN = 63
 _BASE = 0x9E3779B97F4A7C15
-_ORDER = ["gram", "after", "before", "doc_id", "at"]
 
 
 class _WordHashes(dict):
@@ -57,80 +57,45 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def suffixes(words: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Selected places and the hashes ``gram``, ``after`` and ``before`` of the words around them.
+def runs(words: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows of ``least`` words: first window, number of windows, hashes of the anchor's words and of all words.
 
-    Of every ``least - 19`` neighbouring places the one with the smallest hash
-    of its next 20 words is selected, so a passage of ``least`` words always
-    holds a selected place with its 20 words.
+    The last array has the hash of every window. Each window is in one run.
     """
     n = len(words)
     if n < least:
-        return tuple(np.empty(0, np.int64) for _ in range(4))
+        return tuple(np.empty(0, np.int64) for _ in range(5))
     sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(words * _powers(_BASE, n))])
     back = _powers(pow(_BASE, -1, 1 << 64), n + 1)
 
     def between(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((sums[end] - sums[start]) * back[start])
+        return _mixed((sums[end] - sums[start]) * back[start]).view(np.int64)
 
     places = np.arange(n - _GRAM + 1)
     grams = between(places, places + _GRAM)
-    width = least - _GRAM + 1
-    lows = np.lib.stride_tricks.sliding_window_view(grams, width).argmin(axis=1)
-    at = np.unique(lows + np.arange(len(lows)))
-    after = between(at + _GRAM, np.minimum(at + _GRAM + _CONTEXT, n))
-    before = between(np.maximum(at - _CONTEXT, 0), at)
-    return at, grams[at].view(np.int64), after.view(np.int64) >> 32, before.view(np.int64) >> 32
-
-
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of sorted neighbours with equal next words from different documents, and the first and last row.
-
-    Rows of a pair have ``edge`` false. The two edge rows let neighbours in
-    different partitions meet.
-    """
-    frames = list(batches)
-    rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=_ORDER)
-    if not len(rows):
-        return
-    gram, doc, at = rows["gram"].to_numpy(), rows["doc_id"].to_numpy(), rows["at"].to_numpy()
-    n, index = len(rows), np.arange(len(rows))
-    new_gram = np.concatenate([[True], gram[1:] != gram[:-1]])
-    new_run = new_gram | np.concatenate([[True], doc[1:] != doc[:-1]])
-    run_start = np.maximum.accumulate(np.where(new_run, index, 0))
-    run_end = np.concatenate([np.flatnonzero(new_run)[1:], [n]])[np.cumsum(new_run) - 1]
-    with_previous = index[~new_gram[run_start]]
-    inner = index[(index < run_end - 1) & (run_end < n)]
-    with_next = inner[~new_gram[run_end[inner]]]
-    own = np.concatenate([with_previous, with_next])
-    other = np.concatenate([run_start[with_previous] - 1, run_end[with_next]])
-    pairs = {"gram": gram[own], "doc_id": doc[own], "at": at[own], "other_id": doc[other], "other_at": at[other], "edge": False, "after": 0, "before": 0}
-    yield pd.DataFrame(pairs)
-    ends = rows.iloc[[0, n - 1]]
-    yield ends.assign(other_id=0, other_at=0, edge=True)[["gram", "doc_id", "at", "other_id", "other_at", "edge", "after", "before"]]
-
-
-def _common(least: int):
-    """Word spans of all runs of at least ``least`` equal words at given shifts between two texts."""
-
-    @F.pandas_udf("own array<struct<start:long,end:long>>, other array<struct<start:long,end:long>>")
-    def spans(texts: pd.Series, others: pd.Series, shifts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, other, by in zip(texts, others, shifts):
-            a, b = word_hashes(text), word_hashes(other)
-            own, its = [], []
-            for shift in by.tolist():
-                first, last = max(0, shift), min(len(a), len(b) + shift)
-                if last - first < least:
-                    continue
-                same = np.concatenate([[False], a[first:last] == b[first - shift : last - shift], [False]])
-                starts, ends = np.flatnonzero(np.diff(same.astype(np.int8))).reshape(-1, 2).T + first
-                for start, end in zip(starts.tolist(), ends.tolist()):
-                    if end - start >= least:
-                        own.append({"start": start, "end": end})
-                        its.append({"start": start - shift, "end": end - shift})
-            rows.append((own, its))
-        return pd.DataFrame(rows, columns=["own", "other"])
+    within = np.lib.stride_tricks.sliding_window_view(grams, least - _GRAM + 1).argmin(axis=1)
+    windows = np.arange(len(within))
+    anchors, part = within + windows, within // _RUN
+    at = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (part[1:] != part[:-1])]))
+    size = np.diff(at, append=len(windows))
+    return at, size, grams[anchors[at]], between(at, at + size - 1 + least), between(windows, windows + least)
+
+
+def _merged(least: int):
+    """The words in marked windows of one document's runs, as spans without overlap."""
+
+    @F.pandas_udf("array<struct<start:long,end:long>>")
+    def spans(found: pd.Series) -> pd.Series:
+        merged = []
+        for own in found:
+            at, size, marks = (np.array([r[k] for r in own], np.int64) for k in ("at", "size", "marks"))
+            offsets = np.arange(_RUN)
+            marked = (marks[:, None] >> offsets & 1).astype(bool) & (offsets < size[:, None])
+            starts = np.unique((at[:, None] + offsets)[marked])
+            gaps = np.flatnonzero(np.diff(starts) > least)
+            first, last = starts[np.concatenate([[0], gaps + 1])], starts[np.concatenate([gaps, [-1]])]
+            merged.append([{"start": a, "end": b + least} for a, b in zip(first.tolist(), last.tolist())])
+        return pd.Series(merged)
 
     return spans
 
@@ -146,54 +111,43 @@ def repeated_passages(
     """
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
 
-    def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [suffixes(word_hashes(t), least) for t in batch["text"]]
-            at, gram, after, before = (np.concatenate(x) for x in zip(*found))
+            found = [runs(word_hashes(t), least)[:4] for t in batch["text"]]
+            at, size, gram, run = (np.concatenate(x) for x in zip(*found))
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
-            yield pd.DataFrame({"gram": gram, "after": after, "before": before, "doc_id": ids, "at": at})
-
-    kept = named.mapInPandas(select, "gram long, after int, before int, doc_id long, at int")
-    ordered = kept.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    schema = "gram long, doc_id long, at int, other_id long, other_at int, edge boolean, after int, before int"
-    met = written(spark, ordered.mapInPandas(_neighbours, schema), "suffix-neighbours")
-
-    # Two rows for each partition, so one task can order them.
-    previous = Window.orderBy(*_ORDER)
-    edges = met.where("edge").select(
-        "doc_id", "at", F.lag("doc_id").over(previous).alias("other_id"), F.lag("at").over(previous).alias("other_at"),
-        "gram", F.lag("gram").over(previous).alias("other_gram"),
-    )
-    across = edges.where("gram = other_gram AND doc_id != other_id").select("doc_id", "at", "other_id", "other_at")
-    pairs = met.where("NOT edge").select("doc_id", "at", "other_id", "other_at").union(across)
-    swap = F.col("doc_id") > F.col("other_id")
-    pairs = pairs.select(
-        F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id"),
-        F.when(swap, F.col("other_at") - F.col("at")).otherwise(F.col("at") - F.col("other_at")).alias("shift"),
-    )
-    pairs = written(spark, pairs.groupBy("doc_id", "other_id").agg(F.collect_set("shift").alias("shifts")), "passage-pairs")
-    involved = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
-    texts = written(spark, named.join(involved, "doc_id", "left_semi"), "passage-texts")
-    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
-    common = both.select("doc_id", "other_id", _common(least)("text", "other_text", "shifts").alias("common"))
-    sides = F.array(
-        F.struct("doc_id", F.col("common.own").alias("spans")),
-        F.struct(F.col("other_id").alias("doc_id"), F.col("common.other").alias("spans")),
-    )
-    spans = common.select(F.inline(sides)).select("doc_id", F.explode("spans").alias("span")).distinct()
-    return _merged(spans)
-
-
-def _merged(spans: DataFrame) -> DataFrame:
-    """Overlapping and touching spans of each document as one."""
-    own = Window.partitionBy("doc_id").orderBy("span")
-    reach = F.max("span.end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    begins = spans.withColumn("new", F.when(F.col("span.start") <= reach, 0).otherwise(1))
-    numbered = begins.withColumn("part", F.sum("new").over(own.rowsBetween(Window.unboundedPreceding, 0)))
-    whole = numbered.groupBy("doc_id", "part").agg(F.min("span.start").alias("start"), F.max("span.end").alias("end"))
-    return whole.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"), F.sum(F.col("end") - F.col("start")).alias("n_words")
-    )
+            yield pd.DataFrame({"gram": gram, "run": run, "doc_id": ids, "at": at, "size": size})
+
+    def open_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for t, low, wanted, highs in zip(batch["text"], batch["low"], batch["runs"], batch["highs"]):
+                at, size, _, run, windows = runs(word_hashes(t), least)
+                high_of = dict(zip(wanted.tolist(), highs.tolist()))
+                high = np.array([high_of.get(r, -1) for r in run.tolist()], np.int64)
+                kept = np.repeat(np.isin(run, wanted), size)
+                offset = np.arange(len(windows)) - np.repeat(at, size)
+                columns = {"window": windows, "run": np.repeat(run, size), "mark": np.int64(1) << offset, "high": np.repeat(high, size)}
+                yield pd.DataFrame({k: v[kept] for k, v in columns.items()}).assign(low=low)
+
+    every = written(spark, named.mapInPandas(cut, "gram long, run long, doc_id long, at int, size int"), "passage-runs")
+    holders = F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+    common = every.groupBy("gram").agg(*holders).where("low < high")
+    shared = written(spark, every.join(common, "gram", "left_semi"), "passage-shared-runs")
+
+    # One row for each different run; its windows are read from the text of the first document that holds it.
+    kinds = written(spark, shared.groupBy("gram", "run").agg(*holders), "passage-run-kinds")
+    differing = kinds.join(kinds.groupBy("gram").count().where("count > 1"), "gram", "left_semi")
+    wanted = differing.groupBy("low").agg(F.collect_list(F.struct("run", "high")).alias("found"))
+    wanted = wanted.select("low", F.col("found.run").alias("runs"), F.col("found.high").alias("highs"))
+    texts = named.join(wanted, F.col("doc_id") == F.col("low")).select("text", "low", "runs", "highs")
+    windows = written(spark, texts.mapInPandas(open_runs, "window long, run long, mark long, low long, high long"), "passage-windows")
+    met = windows.groupBy("window").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    marks = windows.join(met, "window", "left_semi").select("run", "mark").union(kinds.where("low < high").select("run", F.lit(-1).cast("long")))
+    marks = marks.groupBy("run").agg(F.bit_or("mark").alias("marks"))
+
+    found = shared.join(marks, "run").groupBy("doc_id").agg(F.collect_list(F.struct("at", "size", "marks")).alias("found"))
+    spans = found.select("doc_id", _merged(least)("found").alias("spans"))
+    return spans.withColumn("n_words", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]))
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

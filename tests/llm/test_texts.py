@@ -120,22 +120,47 @@ def test_quality_measures_match_a_plain_count(docs, no_docs, rows):
     assert quality.judge_quality(no_docs).count() == 0
 
 
-def test_repeated_passages_match_a_plain_search(spark, docs, no_docs, rows):
-    words = {i: (t or "").encode().split() for i, t, _ in rows}
+def shared_words(rows):
+    """Word positions of each document in passages of 50 words that another document holds too."""
+    words = {i: (t or "").encode().split() for i, t, *_ in rows}
     holders = defaultdict(set)
     for i, own in words.items():
         for at in range(len(own) - 49):
             holders[tuple(own[at : at + 50])].add(i)
-    expected = {
+    return {
         i: covered
         for i, own in words.items()
         if (covered := {w for at in range(len(own) - 49) if len(holders[tuple(own[at : at + 50])]) > 1 for w in range(at, at + 50)})
     }
+
+
+def covered_words(found):
+    return {r.doc_id: {w for s in r.spans for w in range(s.start, s.end)} for r in found}
+
+
+def test_repeated_passages_match_a_plain_search(spark, docs, no_docs, rows):
     found = repeats.repeated_passages(spark, docs.repartition(7)).collect()
-    assert {r.doc_id: {w for s in r.spans for w in range(s.start, s.end)} for r in found} == expected
+    assert covered_words(found) == shared_words(rows)
+    assert all(r.n_words == sum(s.end - s.start for s in r.spans) for r in found)
     assert repeats.repeated_passages(spark, no_docs).count() == 0
 
 
+def test_passages_around_a_common_shorter_text_are_found(spark):
+    """300 made-up documents hold the same 45 words; some pairs also share the 10 words before or after them."""
+
+    def made_up(name, n):
+        return " ".join(f"{name}.{k}" for k in range(n))
+
+    rows = []
+    for i in range(300):
+        before = made_up(f"before{i // 2 if i < 60 else i}", 10)
+        after = made_up(f"after{i // 2 if 60 <= i < 120 else i}", 10)
+        rows.append((i, f"{made_up(f'first{i}', 20)} {before} {made_up('common', 45)} {after} {made_up(f'last{i}', 20)}"))
+    expected = shared_words(rows)
+    assert len(expected) == 120
+    assert covered_words(repeats.repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()) == expected
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, tiny_dir, no_docs):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     held_out = language.is_held_out(F.col("doc_id"))
