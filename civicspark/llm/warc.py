@@ -173,11 +173,13 @@ def _fields(block: Column) -> Column:
 
 
 def run_web_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pages written as captures and read back: payload size, digest, record type and what a revisit refers to."""
+    """All pages written as captures and read back: what the response, its request and its metadata say of each."""
     path = fresh_dir(spark, "captures")
     write_captures(read_table(spark, data_dir, "pages"), path, "page_id", "url", "html")
     found = captures(written(spark, read_records(spark, path), "capture-records"))
     return found.select(
         capture_of(F.col("record_id")).cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         F.col("type").alias("record_type"), capture_of(F.col("refers_to")).cast("long").alias("refers_to"),
+        F.substring_index("request.http", "\r\n", 1).alias("request_line"),
+        F.col("metadata.fields")["payload-bytes"].cast("long").alias("stated_bytes"),
     )

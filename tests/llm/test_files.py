@@ -95,6 +95,15 @@ def test_captures_come_back_and_large_copies_are_stored_once(spark, scratch):
         assert got.metadata.fields["payload-bytes"] == str(len(body))
 
 
+def test_read_captures_tell_of_their_request_and_metadata(spark, tiny_dir):
+    pages = {r.page_id: r for r in spark.read.parquet(f"{tiny_dir}/pages.parquet").collect()}
+    found = warc.run_web_captures(spark, tiny_dir).collect()
+    assert len(found) == len(pages)
+    for r in found:
+        assert r.request_line == f"GET {pages[r.page_id].url or '/'} HTTP/1.1"
+        assert r.stated_bytes == r.payload_bytes == len((pages[r.page_id].html or "").encode())
+
+
 def test_chat_text_restores_turns_and_marks_what_to_learn(spark):
     odd = r"<|end|> <\|text|> <\\| <|turn|>user<"  # made-up text that imitates control strings
     turns = [(1, 1, "assistant", odd), (1, 0, "user", None), (1, 1, "assistant", odd), (2, None, None, "a"), (None, 0, "<|text|>", "b")]
