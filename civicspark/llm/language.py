@@ -119,6 +119,16 @@ def predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     return of_texts(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letters to tell a language by; false for NULL."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([_WORD.search(t or "") is not None for t in texts], dtype=bool)
+
+    return found(text)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fixed quarter of all ids, which never teach the model."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2

@@ -6,6 +6,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -131,3 +132,11 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, odd_dir):
         kept = stage(spark, docs, odd_dir)
         assert kept.dtypes == docs.dtypes and 0 < kept.count() <= docs.count()
         assert stage(spark, docs.where("false"), odd_dir).count() == 0
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_with_letters_stay_whatever_their_labels(spark, docs, rows, label):
+    labelled = docs.withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, labelled, "")
+    assert kept.dtypes == labelled.dtypes
+    assert {r.doc_id for r in kept.collect()} == {i for i, text, _ in rows if any(c.isalpha() for c in text or "")}
