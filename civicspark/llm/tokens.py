@@ -25,7 +25,7 @@ class PieceEncoder:
     pieces, in order, are the ids of the text. Most words of a corpus repeat,
     which makes this several times faster than encoding texts. New words are
     encoded together with a comma between them, whose id parts them again.
-    Strings of special tokens inside a text are ordinary text.
+    Strings of special tokens inside a text become those tokens, as in the library.
 
     ``remember`` bounds the recent pieces; as many older ones are kept.
     """
@@ -35,7 +35,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         normalizer = self._tokenizer.normalizer
         self._lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._comma = self._tokenizer.encode("a,", add_special_tokens=False).ids[-1]
@@ -46,6 +46,9 @@ class PieceEncoder:
     def _folded(self, text: str) -> str:
         """The text in lower case if the tokenizer can't tell the difference, so that more pieces repeat."""
         lower = text.lower()
+        # Special tokens are found before the tokenizer lowers the text, so lowering could make or break one.
+        if any(s in text or s in lower for s in self._special):
+            return text
         same = "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)
         return lower if same else text
 
@@ -69,17 +72,18 @@ class PieceEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember new pieces; a word before a punctuation mark is shared with the word alone."""
+        # Lower case can end in an accent, which joins the mark after it.
         stems = {}
         for piece in pieces:
             stem = piece.rstrip(_MARKS)
-            if stem != piece and stem[-1:].isalpha():
+            if stem != piece and stem[-1:].lower().isalpha():
                 stems[piece] = stem
         wanted = pieces.difference(stems).union(stems.values(), (p[len(s) :] for p, s in stems.items()))
         words, others = [], []
         for piece in wanted.difference(self._recent):
             if piece in self._older:
                 self._recent[piece] = self._older[piece]
-            elif piece.lstrip(" \t\n").isalpha():
+            elif piece.lstrip(" \t\n").lower().isalpha():
                 words.append(piece)
             else:
                 others.append(piece)

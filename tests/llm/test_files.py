@@ -19,7 +19,6 @@ from civicspark.llm.tokens import tokenizer_file
 
 def whole_ids(name, text, end):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 

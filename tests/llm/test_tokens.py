@@ -14,7 +14,8 @@ from civicspark.llm.tokens import PieceEncoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 #: Made-up text with what splits words in unusual places.
-ODD = st.text(st.sampled_from("aBé Σςß1_'’.,!?;:$&%#*-\n\t\r  \x1c\x85́İK漢🙂<|>"), max_size=40)
+SPECIAL = ["<|endoftext|>", "<|EndOfText|>", "<|startoftext|>"]
+ODD = st.lists(st.sampled_from([*"aBé Σςß1_'’.,!?;:$&%#*-\n\t\r  \x1c\x85́İK漢🙂<|>", *SPECIAL]), max_size=40).map("".join)
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -31,6 +32,4 @@ def test_pieces_give_the_ids_of_the_whole_text(name, texts):
 @cache
 def _encoders(name: str) -> tuple[PieceEncoder, Tokenizer]:
     """An encoder that forgets early, so that old and new pieces mix, and the library's own."""
-    whole = Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
-    return PieceEncoder(tokenizer_file(name), remember=20), whole
+    return PieceEncoder(tokenizer_file(name), remember=20), Tokenizer.from_file(tokenizer_file(name))
