@@ -33,3 +33,13 @@ def canonical_borough(c: Column | str, aliases: dict[str, str] = BOROUGH_ALIASES
 def is_known_borough(c: Column | str, aliases: dict[str, str] = BOROUGH_ALIASES) -> Column:
     """True when trimmed, upper-cased text is a known spelling; NULL text fails."""
     return F.coalesce(F.upper(F.trim(_col(c))).isin(list(aliases)), F.lit(False))
+
+
+def plain_name(c: Column | str) -> Column:
+    """A name or address for comparison: upper case, no outer spaces, inner runs of spaces made one."""
+    return F.regexp_replace(F.trim(F.upper(_col(c))), " +", " ")
+
+
+def plain_name_sql(c: str) -> str:
+    """The same rule as a DuckDB SQL expression."""
+    return f"regexp_replace(trim(upper({c}), ' '), ' +', ' ', 'g')"

@@ -65,8 +65,7 @@ def order_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) ->
 
     Each ordered column becomes a NULL flag (NULLs last) and a value with
     NULLs replaced, negated for descending numeric and time columns. Comparing
-    the resulting tuples field by field, in Spark (struct ordering) or in
-    Python (tuple ordering), gives the same order as the window.
+    the resulting structs field by field gives the same order as the window.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     direction = dict(first)
@@ -94,83 +93,11 @@ def order_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) ->
     return cols
 
 
-_SIGN_BIT = -(2**63)
-_NOT_NULL, _NULL = bytearray(b"\x00"), bytearray(b"\x01")
-
-
-def _sortable_long(value: Column) -> Column:
-    """Eight big-endian bytes whose unsigned order is the signed order of ``value``."""
-    return F.unhex(F.lpad(F.hex(value.bitwiseXOR(F.lit(_SIGN_BIT))), 16, "0"))
-
-
-def _sortable_text(value: Column) -> Column:
-    """UTF-8 bytes, NUL escaped as NUL 0x01 and terminated by NUL NUL, so that
-    concatenations compare field by field like the texts themselves."""
-    escaped = F.replace(value, F.lit("\u0000"), F.lit("\u0000\u0001"))
-    return F.encode(F.concat(escaped, F.lit("\u0000\u0000")), "UTF-8")
-
-
-def _sortable_double(value: Column) -> Column:
-    """Eight bytes whose unsigned order is Spark's order of doubles (-0.0 equals
-    0.0, NaN above +Infinity): the IEEE bits with the sign handled."""
-    normalised = F.coalesce(value.cast("double") + F.lit(0.0), F.lit(0.0))
-    bits = F.call_function(
-        "reflect", F.lit("java.lang.Double"), F.lit("doubleToLongBits"), normalised
-    ).cast("long")
-    signed = F.when(bits >= 0, bits).otherwise(bits.bitwiseXOR(F.lit(2**63 - 1)))
-    return _sortable_long(signed)
-
-
-def compact_order_key(
-    df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()
-) -> list[Column]:
-    """The survivor order of ``survivor_order`` as one sortable binary column.
-
-    Each field is a NULL flag byte (NULLs last) followed, when not NULL, by a
-    fixed-width big-endian encoding of numbers, times and dates (complemented
-    for descending order) or an escaped, terminated encoding of text. The
-    unsigned byte order of the concatenation is the field-by-field order, so
-    comparing the bytes (in Spark or in Python) gives the window's order with
-    one column instead of the two per field of ``order_key``.
-    """
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    direction = dict(first)
-    names = [c for c, _ in first] + [
-        c for c in _orderable(df) if c not in direction and c != key
-    ]
-    fields: list[Column] = []
-    for name in names:
-        c, t, desc = F.col(name), types[name], direction.get(name) == "desc"
-        if t == "string":
-            if desc:
-                raise ValueError(f"descending order on text column {name!r} is not supported")
-            value = _sortable_text(c)
-        elif t in ("double", "float"):
-            if desc:
-                raise ValueError(f"descending order on floating column {name!r} is not supported")
-            value = _sortable_double(c)
-        else:
-            if t.startswith("timestamp"):
-                number = _micros(c)
-            elif t == "date":
-                number = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
-            elif t in ("boolean", "tinyint", "smallint", "int", "bigint"):
-                number = c.cast("long")
-            else:
-                raise ValueError(f"column {name!r} of type {t} has no compact order")
-            # Descending: the bitwise complement reverses the signed order.
-            value = _sortable_long(F.bitwise_not(number) if desc else number)
-        fields.append(F.when(c.isNull(), F.lit(_NULL)).otherwise(F.concat(F.lit(_NOT_NULL), value)))
-    return [F.concat(*fields).alias("_order")]
-
-
 def best_per_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """One row per ``key`` by the survivor order, as an aggregation.
 
     ``min`` over a struct of the order key and the row: usable in streaming
     aggregations, where the state keeps only the current best row per key.
-    The struct order key stays in generated code; measured faster here than
-    the binary ``compact_order_key``, whose double encoding calls a JVM method.
     """
     best = F.min(F.struct(*order_key(df, key, first), F.struct(*df.columns).alias("_row")))
     return df.groupBy(key).agg(best.alias("_best")).select("_best._row.*")

@@ -1,8 +1,8 @@
 """Continuous cleaning and counting of service requests.
 
-Both queries validate and derive each arriving row exactly as the batch
-cleaner does, and keep one current row per ``unique_key`` under the same
-survivor order, so that once every record has arrived their results equal
+The stream validates and derives each arriving row exactly as the batch
+cleaner does, and keeps one current row per ``unique_key`` under the same
+survivor order, so that once every record has arrived the results equal
 the batch results, whatever the arrival order: a later closed version
 replaces an open one even when it arrives first or last. No watermark is
 used, since late rows must still count; state therefore holds one entry per
@@ -15,33 +15,18 @@ batches folds them into a base holding one current row per key. The cleaned
 table is read as the best row per key of the base and the later batches,
 which is idempotent under replays.
 
-``requests_by_borough_stream`` tracks, per key, the current survivor's
-compact order key (one sortable binary built by Spark) and borough with ``applyInPandasWithState``. When a key first appears it
-emits +1 for its borough; when a better row moves it to another borough it
-emits -1 and +1. A running sum of those changes per borough is the count of
-current requests per borough.
+The count of current requests per borough is taken from the same table.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from civicspark.catalog import REQUESTS_SPEC
-from civicspark.operators.dedup import best_per_key, compact_order_key, keep_one_per_key
+from civicspark.operators.dedup import best_per_key, keep_one_per_key
+from civicspark.operators.summaries import counts
 from civicspark.plans.cleaning import valid_rows
-from civicspark.streaming.sinks import BatchFolderSink, read_batches, read_last_batch
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-COUNT_SCHEMA = "borough string, total_complaints bigint"
+from civicspark.streaming.sinks import BatchFolderSink, read_batches
 
 
 def clean_requests_stream(raw: DataFrame) -> DataFrame:
@@ -67,66 +52,6 @@ def current_requests(spark: SparkSession, changes_root: str, schema) -> DataFram
     return current_rows(read_batches(spark, changes_root, schema))
 
 
-# Output frames are immutable once yielded, so one frame per change is reused
-# instead of building a new pandas frame for every request key.
-_CHANGE_FRAMES: dict[tuple, pd.DataFrame] = {}
-
-
-def _change_frame(old_borough, new_borough, first: bool) -> pd.DataFrame:
-    key = (first, old_borough, new_borough)
-    frame = _CHANGE_FRAMES.get(key)
-    if frame is None:
-        if first:
-            frame = pd.DataFrame({"borough": [new_borough], "delta": [1]})
-        else:
-            frame = pd.DataFrame({"borough": [old_borough, new_borough], "delta": [-1, 1]})
-        _CHANGE_FRAMES[key] = frame
-    return frame
-
-
-def _borough_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per request key: +1/-1 changes of the borough of its current survivor.
-
-    The state holds the survivor's compact order key and borough; candidate
-    rows compare by their order key tuples, as the batch survivor order does.
-    """
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        rows = zip(*(pdf[c].tolist() for c in pdf.columns[1:]))
-        candidate = min(rows, key=lambda r: r[:-1])
-        if best is None or candidate[:-1] < best[:-1]:
-            best = candidate
-    if best is None or best == old:
-        return
-    state.update(best)
-    if old is None:
-        yield _change_frame(None, best[-1], True)
-    elif old[-1] != best[-1]:
-        yield _change_frame(old[-1], best[-1], False)
-
-
-def requests_by_borough_stream(raw: DataFrame) -> DataFrame:
-    """Streaming count of current requests per canonical borough."""
-    valid = valid_rows(raw, REQUESTS_SPEC)
-    keys = compact_order_key(valid, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor)
-    tracked = valid.select(REQUESTS_SPEC.key, *keys, "borough")
-    state_fields = [
-        StructField(f.name, f.dataType) for f in tracked.schema.fields if f.name != REQUESTS_SPEC.key
-    ]
-    changes = tracked.groupBy(REQUESTS_SPEC.key).applyInPandasWithState(
-        _borough_changes,
-        StructType([StructField("borough", StringType()), StructField("delta", LongType())]),
-        StructType(state_fields),
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return changes.groupBy("borough").agg(F.sum("delta").cast("bigint").alias("total_complaints"))
-
-
-def borough_counts(spark: SparkSession, results_root: str) -> DataFrame:
-    """Latest complete result of the borough counting stream."""
-    counts = read_last_batch(spark, results_root, COUNT_SCHEMA)
-    return counts.where(F.col("total_complaints") != 0)
+def borough_counts(spark: SparkSession, changes_root: str, schema) -> DataFrame:
+    """Current requests per canonical borough, from the change folder of the stream."""
+    return counts(current_requests(spark, changes_root, schema), ["borough"], "total_complaints")

@@ -12,6 +12,9 @@ import pytest
 import oracle
 from civicspark.plans import (
     audit,
+    backlog,
+    borough_recovery,
+    changes,
     charts,
     cleaning,
     collision_causes,
@@ -19,9 +22,13 @@ from civicspark.plans import (
     landing,
     materialize,
     profile,
+    repeat_problems,
     report_job,
     requests,
     steps,
+    street_names,
+    street_traffic,
+    subtotals,
     traffic,
     trends,
     upsert,
@@ -87,6 +94,15 @@ CHECKED = {
     "traffic_weekday_hour": (trends.run_traffic_weekday_hour, trends.TRAFFIC_WEEKDAY_HOUR_SQL),
     "borough_monthly": (trends.run_borough_monthly, trends.BOROUGH_MONTHLY_SQL),
     "open_backlog": (requests.run_open_backlog, requests.OPEN_BACKLOG_SQL),
+    "repeat_problems": (repeat_problems.run_repeat_problems, repeat_problems.REPEAT_PROBLEMS_SQL),
+    "collision_borough_recovery": (
+        borough_recovery.run_collision_borough_recovery, borough_recovery.COLLISION_BOROUGH_RECOVERY_SQL
+    ),
+    "traffic_before_collision": (street_traffic.run_traffic_before_collision, street_traffic.TRAFFIC_BEFORE_COLLISION_SQL),
+    "open_requests_daily": (backlog.run_open_requests_daily, backlog.OPEN_REQUESTS_DAILY_SQL),
+    "request_subtotals": (subtotals.run_request_subtotals, subtotals.REQUEST_SUBTOTALS_SQL),
+    "refresh_changes": (changes.run_refresh_changes, changes.REFRESH_CHANGES_SQL),
+    "street_name_matches": (street_names.run_street_name_matches, street_names.STREET_NAME_MATCHES_SQL),
 }
 
 _connections: dict[str, object] = {}

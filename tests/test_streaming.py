@@ -12,10 +12,10 @@ from civicspark.plans.collisions import collisions_monthly
 from civicspark.plans.requests import requests_by_borough
 from civicspark.plans.traffic import traffic_peak_hours
 from civicspark.sources.landing import read_landing, land
-from civicspark.streaming import arrivals, totals
+from civicspark.streaming import arrival_days, arrivals, totals
 from civicspark.streaming import landing as landing_stream
 from civicspark.streaming import requests as request_streams
-from civicspark.streaming.sinks import BatchFolderSink, latest_base
+from civicspark.streaming.sinks import BatchFolderSink, batch_folders, latest_base
 from civicspark.tables import read_table
 
 
@@ -52,13 +52,36 @@ def test_clean_requests_stream(spark, odd_dir, scratch, compact_every):
         assert latest_base(spark, root) is not None
     current = request_streams.current_requests(spark, root, build(raw).schema)
     same_rows(current.select(*clean_requests(raw).columns), clean_requests(raw))
+    counted = request_streams.borough_counts(spark, root, build(raw).schema)
+    same_rows(counted, requests_by_borough(clean_requests(raw)).select("borough", "total_complaints"))
 
 
-def test_requests_by_borough_stream(spark, odd_dir, scratch):
+def test_arrivals_by_day_stream(spark, odd_dir, scratch):
     raw = read_table(spark, odd_dir, "service_requests")
-    root = run_with_restart(spark, raw, request_streams.requests_by_borough_stream, "complete", scratch)
-    got = request_streams.borough_counts(spark, root)
-    same_rows(got, requests_by_borough(clean_requests(raw)).select("borough", "total_complaints"))
+    root = run_with_restart(spark, raw, lambda df: df, "append", scratch, arrival_days.ArrivalDays)
+    late = arrival_days.late_records(spark, root, raw.schema)
+    assert 0 < late.count() < raw.count()
+    con = oracle.duckdb_over(odd_dir)
+    oracle.assert_same(arrival_days.records_by_day(spark, root, raw.schema), con, arrival_days.ARRIVALS_BY_DAY_SQL)
+
+
+def test_finished_days_leave_the_state_and_replays_change_nothing(spark, scratch):
+    # Made-up arrivals: (borough, created_date) per micro-batch.
+    schema = "borough string, created_date string"
+    batches = [
+        [("BRONX", "2024-01-01"), ("bronx ", "2024-01-01 10:00:00"), (None, "2024-01-01"), ("QUEENS", "n/a")],
+        [("BRONX", "2024-01-09"), ("BRONX", "2024-01-01")],
+        [("BRONX", "2024-01-01"), ("BRONX", "2024-01-02"), ("QUEENS", "2024-01-10")],
+    ]
+    sink = arrival_days.ArrivalDays(scratch)
+    for i in (0, 1, 1, 2, 2):  # micro-batches 1 and 2 are replayed
+        sink.write(spark.createDataFrame(batches[i], schema), i)
+    _, state = batch_folders(spark, sink.counts.root)[-1]
+    running = spark.read.schema(arrival_days.COUNTS_SCHEMA).parquet(state).where("NOT finished")
+    assert {str(r.day) for r in running.collect()} == {"2024-01-09", "2024-01-10"}
+    assert [r.created_date for r in arrival_days.late_records(spark, scratch, schema).collect()] == ["2024-01-01"]
+    found = {(r.borough, str(r.day)): r.records for r in arrival_days.records_by_day(spark, scratch, schema).collect()}
+    assert found == {("Bronx", "2024-01-01"): 4, ("Bronx", "2024-01-02"): 1, ("Bronx", "2024-01-09"): 1, ("Queens", "2024-01-10"): 1}
 
 
 def test_traffic_peak_hours_stream(spark, odd_dir, scratch):
