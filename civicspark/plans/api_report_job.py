@@ -9,17 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.catalog import SPECS, CleaningSpec
+from civicspark.operators.conform import normalized_name
 from civicspark.plans.report_job import JOB_DATASETS, REPORTS, write_reports
 from civicspark.sources.api import load_catalog
+from civicspark.sources.jsonl import columns_by_field
 
 # The column of each report that adds up to its total.
 TOTAL_COLUMNS = ("total_complaints", "count", "total_cases", "total_volume", "total_collisions", "collisions")
 
 
 def with_expected_columns(records: DataFrame, spec: CleaningSpec) -> DataFrame:
-    """``records`` with a NULL text column for each expected field that no record has."""
-    absent = [c for c in dict.fromkeys((*spec.required, *(spec.keep or ()))) if c not in records.columns]
-    return records.select("*", *(F.lit(None).cast("string").alias(c) for c in absent))
+    """``records`` with normalised headers and a NULL text column for each expected field that no record has.
+
+    Of fields with one normalised header, the first that a record fills counts, the one spelled like the header before others.
+    """
+    columns: dict[str, list] = {}
+    for field, column in sorted(columns_by_field(records).items(), key=lambda f: f[0] != normalized_name(f[0])):
+        columns.setdefault(normalized_name(field), []).append(column)
+    absent = [c for c in dict.fromkeys((*spec.required, *(spec.keep or ()))) if c not in columns]
+    return records.select(
+        *(F.coalesce(*same).alias(name) for name, same in columns.items()), *(F.lit(None).cast("string").alias(c) for c in absent)
+    )
 
 
 def run_api_reports(spark: SparkSession, root: str, fetcher, datasets: Iterable[str] | None = None) -> DataFrame:

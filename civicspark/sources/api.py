@@ -74,10 +74,9 @@ def load_catalog(
 
 
 def field_counts(table: DataFrame, dataset: str) -> DataFrame:
-    """One row per column: ``dataset, field, records, filled`` (rows, and those with a value)."""
-    filled = [
-        F.struct(F.lit(c).alias("field"), F.count(F.col("`" + c.replace("`", "``") + "`")).alias("filled")) for c in table.columns
-    ]
+    """One row per field: ``dataset, field, records, filled`` (rows, and those with a value)."""
+    columns = jsonl.columns_by_field(table)
+    filled = [F.struct(F.lit(field).alias("field"), F.count(column).alias("filled")) for field, column in columns.items()]
     none = F.array().cast("array<struct<field:string,filled:bigint>>")
     counted = table.agg(F.count("*").alias("records"), (F.array(*filled) if filled else none).alias("fields"))
     return counted.select("records", F.inline("fields")).select(F.lit(dataset).alias("dataset"), "field", "records", "filled")

@@ -28,14 +28,9 @@ def columnar_folder(root: str, dataset: str) -> str:
 
 
 def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
-    """Columns of ``schema`` in its order and types; absent ones are NULL."""
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    """The fields of ``schema`` in its order and types; absent ones are NULL."""
+    present = jsonl.columns_by_field(df)
+    return df.select(*[present.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def load_cached(

@@ -135,14 +135,47 @@ def read_records(spark: SparkSession, path: str, schema=None) -> DataFrame:
     With ``schema`` (a DDL string or ``StructType`` of the record's fields),
     each column holds the field of that exact name; a JSON string gives its
     text, a number or boolean its JSON text, an absent field or null gives
-    NULL. Without ``schema``, fields and types are inferred from every line:
+    NULL. Fields that differ only in case have columns of their own, which ``columns_by_field``
+    finds. Without ``schema``, fields and types are inferred from every line:
     the union of field names, nested objects as structures.
     """
     if schema is None:
         return spark.read.json(path).select("record.*")
     fields = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
-    env = spark.read.schema(StructType([StructField("record", fields)])).json(path)
-    return env.select("record.*")
+    stored = column_names(fields.names)
+    own = StructType([f for f in fields if stored[f.name] == f.name])
+    if len(own) == len(fields):
+        return spark.read.schema(StructType([StructField("record", fields)])).json(path).select("record.*")
+    record = spark.read.schema("record string").json(path).select(
+        F.from_json("record", own).alias("own"), F.from_json("record", "map<string,string>").alias("all")
+    )
+    return record.select(*(
+        F.col("own")[f.name].alias(f.name) if stored[f.name] == f.name
+        else F.try_element_at("all", F.lit(f.name)).cast(f.dataType).alias(stored[f.name], metadata={FIELD: f.name})
+        for f in fields
+    ))
+
+
+#: Metadata of a column that can't have the name of its field: that name.
+FIELD = "field"
+
+
+def column_names(fields: Iterable[str]) -> dict[str, str]:
+    """A column name for each field; one that differs from an earlier one only in case gets underscores."""
+    names: dict[str, str] = {}
+    taken: set[str] = set()
+    for field in fields:
+        name = field
+        while name.lower() in taken:
+            name += "_"
+        names[field] = name
+        taken.add(name.lower())
+    return names
+
+
+def columns_by_field(table: DataFrame) -> dict[str, Column]:
+    """The column of each record field in a table read by ``read_records``, also after it was stored."""
+    return {f.metadata.get(FIELD, f.name): F.col("`" + f.name.replace("`", "``") + "`") for f in table.schema}
 
 
 def field_names(spark: SparkSession, path: str) -> list[str]:

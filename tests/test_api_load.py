@@ -9,6 +9,8 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
+from civicspark.catalog import TRAFFIC_SPEC
+from civicspark.plans.api_report_job import with_expected_columns
 from civicspark.sources.api import field_counts, load_dataset, quarantine_folder
 from civicspark.sources.sinks import read_table
 
@@ -61,3 +63,25 @@ def test_a_stopped_load_fetches_only_missing_pages(spark, scratch):
 def test_an_empty_feed_has_no_fields(spark, scratch):
     table = load_dataset(spark, "collisions", f"{scratch}/cache", LoggedPages(scratch, []))
     assert table.count() == 0 and field_counts(table, "collisions").count() == 0
+
+
+def test_fields_that_differ_only_in_case(spark, scratch):
+    records = [json.dumps(r) for r in ({"id": "a", "ID": 1.5, "Id": None}, {"ID": "b", "note": {"x": 1}}, {"id": "c", "ID_": "d"})]
+    pages = LoggedPages(scratch, records)
+    for _ in range(2):
+        table = load_dataset(spark, "collisions", f"{scratch}/cache", pages, page_size=5)
+        counts = {tuple(r)[1:] for r in field_counts(table, "collisions").collect()}
+        assert counts == {("id", 3, 2), ("ID", 3, 2), ("Id", 3, 0), ("note", 3, 1), ("ID_", 3, 1)}
+    upper = load_dataset(spark, "collisions", f"{scratch}/cache", pages, "ID string, other string", page_size=5)
+    assert sorted((r.ID or "", r.other) for r in upper.collect()) == [("", None), ("1.5", None), ("b", None)]
+
+
+def test_reports_from_headers_in_other_case(spark, scratch):
+    records = spark.createDataFrame([("7", "BRONX", None), (None, "QUEENS", "x")], "Vol string, boro string, `Other Field` string")
+    found = with_expected_columns(records, TRAFFIC_SPEC)
+    assert found.columns[:3] == ["boro", "vol", "other_field"] and set(TRAFFIC_SPEC.keep) < set(found.columns)
+    assert [r.vol for r in found.collect()] == ["7", None]
+    # Made-up counts whose volume came under two spellings.
+    pages = LoggedPages(scratch, [json.dumps(r) for r in ({"Vol": "7"}, {"vol": "8", "Vol": "9"})])
+    both = load_dataset(spark, "traffic_volume", f"{scratch}/cache", pages, page_size=5)
+    assert sorted(r.vol for r in with_expected_columns(both, TRAFFIC_SPEC).collect()) == ["7", "8"]
