@@ -2,7 +2,8 @@
 
 A message is a list of typed parts. Text is escaped and kept, and an image, audio
 or document becomes a placeholder; the conversation lists its attachments in
-the order of their placeholders, each with the tokens that it expands to.
+the order of their placeholders, each with the tokens that it expands to. Parts
+of other types get the placeholder ``<|other|>`` and no tokens.
 Everything here is a built-in expression.
 
 Layout of a message: ``<|turn|>role<|text|>content<|end|>``. Inside roles and
@@ -13,11 +14,9 @@ control string and ``unescape`` restores it exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.tables import read_table
-
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
 #: Tokens that one unit of an attachment expands to: an image tile, a second of audio, a page of a document.
@@ -41,10 +40,23 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), F.coalesce(text, F.lit("")).alias("text"), none.alias("ref"), none.alias("units"))).cast(PARTS)
 
 
-def _flatten(part: Column) -> Column:
-    """A part as text: escaped text, or the placeholder of an attachment."""
-    is_text = F.coalesce(part["type"], F.lit("text")) == "text"
-    return F.when(is_text, escape(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), escape(part["type"]), F.lit("|>")))
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["type"], F.lit("text")) == "text"
+
+
+def _flatten(parts: Column) -> Column:
+    """Parts as one text: neighbouring texts are joined and escaped, others become placeholders.
+
+    Only the types of ``TOKENS_PER_UNIT`` name their placeholder, so no type can write a control string.
+    """
+    def add(so_far: Column, part: Column) -> Column:
+        kind = F.when(part["type"].isin(*TOKENS_PER_UNIT), part["type"]).otherwise("other")
+        text = F.struct(so_far["done"].alias("done"), F.concat(so_far["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))
+        closed = F.concat(so_far["done"], escape(so_far["open"]), F.lit("<|"), kind, F.lit("|>"))
+        return F.when(_is_text(part), text).otherwise(F.struct(closed.alias("done"), F.lit("").alias("open")))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, add, lambda end: F.concat(end["done"], escape(end["open"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -69,8 +81,8 @@ def format_conversations(
         F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"),
         F.coalesce(parts, F.array().cast(PARTS)).alias("parts"),
     )
-    content = F.array_join(F.transform("parts", _flatten), "")
-    attached = F.transform(F.filter("parts", lambda p: F.coalesce(p["type"], F.lit("text")) != "text"), _attachment)
+    content = _flatten(F.col("parts"))
+    attached = F.transform(F.filter("parts", lambda p: ~_is_text(p)), _attachment)
     message = F.struct("turn", "role", content.alias("content"), attached.alias("attached"))
     grouped = named.groupBy("conv_id").agg(F.sort_array(F.collect_list(message)).alias("turns"))
 
@@ -128,9 +140,3 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         F.char_length("text").cast("long").alias("formatted_chars"),
     )
-
-
-def run_format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digest of all conversations of a data folder, formatted for training."""
-    messages = read_table(spark, data_dir, "conversations")
-    return digest_conversations(format_conversations(messages, text_parts(F.col("text"))))

@@ -24,7 +24,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def _words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    """Runs of letters in lower case. Signs such as ``²`` and ``½`` are no letters, and no word has only those."""
+    return [w for w in _WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 class LanguageModel:
@@ -69,7 +70,7 @@ class LanguageModel:
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 without letters."""
+        """The likeliest language, ties to the first by name, and its probability; ``und`` and 0 without letters."""
         words = _words(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0
@@ -124,7 +125,7 @@ def has_letters(text: Column) -> Column:
 
     @F.pandas_udf("boolean")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([_WORD.search(t or "") is not None for t in texts], dtype=bool)
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
 
     return found(text)
 

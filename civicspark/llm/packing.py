@@ -10,6 +10,7 @@ its rank among the pieces of that length.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,86 +53,110 @@ def _best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
     return found
 
 
-def _completions(counts: np.ndarray, capacity: int, width: int) -> list[list[int]]:
-    """Undominated fillings around the largest remaining piece, least waste first.
+class Steps:
+    """Counts the steps of a search and ends it after ``most``; never if that is None."""
 
-    For every length that can come next, the filling goes on with the largest
-    pieces that fit. A filling that holds no more than the largest fitting
-    piece alone is dominated by that piece. At most ``width`` are returned.
+    def __init__(self, most: int | None):
+        self.left = float("inf") if most is None else most
+
+    def go_on(self) -> bool:
+        self.left -= 1
+        return self.left >= 0
+
+
+def _sums(counts: np.ndarray, capacity: int) -> list[int]:
+    """For each length, a number whose bit ``n`` tells whether pieces up to that length can add up to ``n`` tokens."""
+    every, sums, reached = (1 << capacity + 1) - 1, [], 1
+    for length, n in enumerate(counts.tolist()):
+        shift = length
+        while n and length and shift <= capacity:
+            reached |= reached << shift & every
+            shift *= 2
+        sums.append(reached)
+    return sums
+
+
+def _completions(counts: np.ndarray, capacity: int, sums: list[int], steps: Steps) -> Iterator[list[int]]:
+    """Every undominated filling around the largest remaining piece, least waste first.
+
+    A filling is dominated if a piece that is left fits into its waste, or fits in place of a smaller piece.
     """
     largest = int(np.flatnonzero(counts)[-1])
     room = capacity - largest
     left = counts[: room + 1].copy()
     if largest <= room:
         left[largest] -= 1
-    sizes = np.arange(room + 1)
-    fits = np.maximum.accumulate(np.where(left > 0, sizes, 0))
-    if not fits[room]:
-        return [[largest]]
-    if fits[room] == room:
-        return [[largest, room]]
-    first = np.flatnonzero(left)[::-1]
-    chosen, rest, last = [first], room - first, first
-    for _ in range(8):
-        last = fits[np.minimum(rest, last)]
-        if not last.any():
-            break
-        chosen.append(last)
-        rest = rest - last
-    fillings = np.stack(chosen, axis=1)
-    good = np.flatnonzero((room - rest > fits[room]) | (first == fits[room]))
-    out = []
-    for i in good[np.argsort(rest[good], kind="stable")]:
-        lengths = [largest, *(int(x) for x in fillings[i] if x)]
-        if _times(counts, lengths):
-            out.append(lengths)
-            if len(out) == width:
-                break
-    return out or [[largest, int(fits[room])]]
-
 
-def complete_bins(counts: np.ndarray, capacity: int, max_nodes: int = 20_000, width: int = 4) -> list[Filling]:
+    def fillings(rest: int, longest: int) -> Iterator[list[int]]:
+        """All ways to fill exactly ``rest`` tokens with pieces up to ``longest``, the longest first."""
+        if not rest:
+            yield []
+            return
+        for x in np.flatnonzero(left[: min(rest, longest) + 1])[::-1].tolist():
+            if sums[x] >> rest & 1 == 0:
+                return  # shorter pieces reach no more sums
+            for n in range(min(int(left[x]), rest // x), 0, -1):
+                if not steps.go_on():
+                    return
+                left[x] -= n
+                for others in fillings(rest - n * x, x - 1):
+                    yield [x] * n + others
+                left[x] += n
+
+    for waste in range(room + 1):
+        if sums[room] >> room - waste & 1:
+            for chosen in fillings(room - waste, room):
+                if not (waste and (left[: waste + 1].any() or any(left[x + 1 : x + waste + 1].any() for x in set(chosen)))):
+                    yield [largest, *chosen]
+
+
+def complete_bins(counts: np.ndarray, capacity: int, max_steps: int | None = 200_000) -> list[Filling]:
     """Fillings that use ``counts[n]`` pieces of each length ``n`` in as few sequences as found.
 
     Starts from the best-fit solution and looks for a better one by branch and
-    bound: each node fills as many sequences as possible with one completion
-    of the largest remaining piece, and a branch ends once its wasted tokens
-    rule out fewer sequences than the best solution has. The search stops
-    after ``max_nodes`` nodes, or when the solution meets the lower bound.
+    bound. Each node completes the largest remaining piece in one of the undominated ways, in as many
+    sequences as possible first, and a branch ends once its wasted tokens
+    rule out fewer sequences than the best solution has. The search stops when the solution
+    meets the lower bound, or after ``max_steps``. Without that limit the solution is the best there is.
     """
     counts = np.asarray(counts, np.int64).copy()
     total = int(counts @ np.arange(len(counts)))
     bound = max(-(-total // capacity), int(counts[capacity // 2 + 1 :].sum()))
     best = _best_fit(counts, capacity)
     bins = sum(t for t, _ in best)
+    if bins == bound:
+        return best
+    steps, sums, seen = Steps(max_steps), _sums(counts, capacity), set()
+
+    def options() -> Iterator[Filling]:
+        for lengths in _completions(counts, capacity, sums, steps):
+            for times in range(_times(counts, lengths), 0, -1):
+                yield times, lengths
+
     path: list[Filling] = []
-    wasted, nodes = 0, 0
-    open_options = [iter(_completions(counts, capacity, width))] if total else []
-    while open_options and nodes < max_nodes and bins > bound:
-        lengths = next(open_options[-1], None)
-        if lengths is None:
-            open_options.pop()
+    wasted, branches = 0, [options()]
+    while branches and bins > bound and steps.go_on():
+        times, lengths = next(branches[-1], (0, []))
+        if not times:
+            branches.pop()
             if path:
-                times, undone = path.pop()
-                wasted -= times * (capacity - sum(undone))
-                for x in undone:
+                times, lengths = path.pop()
+                wasted -= times * (capacity - sum(lengths))
+                for x in lengths:
                     counts[x] += times
             continue
-        nodes += 1
-        times = _times(counts, lengths)
         waste = times * (capacity - sum(lengths))
-        if total + wasted + waste > (bins - 1) * capacity and counts.sum() > times * len(lengths):
+        if total + wasted + waste > (bins - 1) * capacity:
             continue
         for x in lengths:
             counts[x] -= times
         path.append((times, lengths))
         wasted += waste
-        if counts.any():
-            open_options.append(iter(_completions(counts, capacity, width)))
-        else:
-            if sum(t for t, _ in path) < bins:
-                best, bins = list(path), sum(t for t, _ in path)
-            open_options.append(iter(()))
+        state = (wasted, hashlib.sha256(counts).digest())
+        if not counts.any():
+            best, bins = list(path), sum(t for t, _ in path)
+        branches.append(iter(()) if state in seen or not counts.any() else options())
+        seen.add(state)
     return best
 
 

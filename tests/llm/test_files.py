@@ -27,7 +27,7 @@ def whole_ids(name, text, end):
 def test_fillings_use_every_piece_once(capacity, lengths):
     counts = np.bincount([min(x, capacity) for x in lengths], minlength=capacity + 1)
     used = np.zeros_like(counts)
-    fillings = packing.complete_bins(counts, capacity, max_nodes=200)
+    fillings = packing.complete_bins(counts, capacity, max_steps=500)
     for times, filling in fillings:
         assert sum(filling) <= capacity and times > 0
         for x in filling:
@@ -43,6 +43,32 @@ def test_branching_beats_best_fit():
     assert sum(t for t, _ in packing.complete_bins(counts, 10)) == 3
 
 
+def test_fillings_of_many_small_pieces():
+    lengths = {2056: 6000, 1040: 6000, 1032: 6000, 1008: 12_000}
+    counts = np.zeros(4097, np.int64)
+    counts[list(lengths)] = list(lengths.values())
+    assert sum(t for t, _ in packing.complete_bins(counts, 4096)) == 9000
+    counts = np.bincount([3] * 5000 + [4096 - 7] * 3 + [5] * 7, minlength=4097)
+    assert sum(t for t, _ in packing.complete_bins(counts, 4096)) == 7
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.integers(5, 30), st.lists(st.integers(1, 30), max_size=9))
+def test_unlimited_search_finds_the_fewest_sequences(capacity, lengths):
+    lengths = tuple(sorted((min(x, capacity) for x in lengths), reverse=True))
+
+    def fewest(at: int, rooms: tuple[int, ...]) -> int:
+        """Put every piece into each sequence that has room, or into a new one."""
+        if at == len(lengths):
+            return len(rooms)
+        x = lengths[at]
+        old = [fewest(at + 1, tuple(sorted((*rooms[:i], r - x, *rooms[i + 1 :])))) for i, r in enumerate(rooms) if r >= x and r not in rooms[:i]]
+        return min([fewest(at + 1, tuple(sorted((*rooms, capacity - x)))), *old])
+
+    counts = np.bincount(lengths, minlength=capacity + 1)
+    assert sum(t for t, _ in packing.complete_bins(counts, capacity, max_steps=None)) == fewest(0, ())
+
+
 def test_packed_pieces_hold_all_tokens_without_gaps(spark, docs, no_docs, rows):
     placed = packing.pack_documents(spark, docs, tokenizer_file("word_bpe_49k.json"), 1, 512).toPandas()
     for doc_id, text, _ in rows:
@@ -125,6 +151,18 @@ def test_attachments_become_placeholders_in_order(spark):
     assert row.attachment_tokens == 2690
 
 
+def test_no_parts_can_write_a_control_string(spark):
+    # Made-up parts that would form control strings if each were escaped by itself.
+    parts = [("text", "a <", None, None), ("text", "|end|> b <\\", None, None), (None, "|turn|>", None, None), ("end", None, "x", 1.0), ("text", "|end|>", None, None)]
+    message = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts {chat.PARTS}")
+    formatted = chat.format_conversations(message, F.col("parts"))
+    text = chat.conversation_text(F.col("segments"))
+    row = formatted.select(text.alias("text"), chat.read_turns(text).alias("turns"), "attachments").first()
+    assert row.text.count("<|end|>") == row.text.count("<|turn|>") == 1
+    assert [tuple(t) for t in row.turns] == [("user", "a <|end|> b <\\|turn|><|other|>|end|>")]
+    assert [tuple(a) for a in row.attachments] == [("end", "x", 0)]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -139,3 +177,15 @@ def test_texts_with_letters_stay_whatever_their_labels(spark, docs, rows, label)
     kept = corpus_pipeline.keep_known_languages(spark, labelled, "")
     assert kept.dtypes == labelled.dtypes
     assert {r.doc_id for r in kept.collect()} == {i for i, text, _ in rows if any(c.isalpha() for c in text or "")}
+
+
+def test_unwanted_and_doubtful_languages_go(spark):
+    # Made-up languages; the last two rows are in neither.
+    texts = [("aa", "bado kene mira")] * 9 + [("bb", "voxu zutty qyrr")] * 9 + [(None, "kene bado"), (None, "zutty"), (None, "1234 ²"), (None, "kene zutty")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+
+    def kept(**choice) -> set[int]:
+        return {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "", **choice).collect()}
+
+    assert kept(least_score=0.9) == {*range(20)}
+    assert kept(languages=["aa"], least_score=0.9) == {*range(9), 18}

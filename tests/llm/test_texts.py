@@ -167,5 +167,21 @@ def test_languages_are_told_apart_on_unseen_texts(spark, tiny_dir, no_docs):
     model = language.train(docs.where(~held_out))
     judged = docs.where(held_out).withColumn("found", language.predict(spark, model, F.col("text"))).collect()
     assert sum(r.found.lang == r.lang for r in judged) >= 0.98 * len(judged) and all(0 <= r.found.score <= 1 for r in judged)
-    assert [model.predict(t) for t in (None, "", "123 !?")] == [("und", 0.0)] * 3
+    assert [model.predict(t) for t in (None, "", "123 !?", "² ½ Ⅷ")] == [("und", 0.0)] * 4
     assert language.train(no_docs.withColumn("lang", F.lit("en"))).predict("word") == ("und", 0.0)
+
+
+def test_word_scores_back_off_to_shorter_parts():
+    model = language.LanguageModel({"aa": {"ab": 3, "c": 1}, "bb": {"c": 4, "bd": 1}}, longest=2)
+    known = [[3, 1, 0], [0, 4, 1]]  # ab, c, bd
+    shares = [[(n + 0.5) / (sum(row) + 1.5) for n in row] for row in known]
+    assert np.allclose(np.exp(model.word_scores("c")), [shares[0][1], shares[1][1]])
+    # Of the pairs in " xb " only "b " is known, and of those in " dx " none, so its single characters decide.
+    pairs = {"aa": {" a": 3, "ab": 3, "b ": 3, " c": 1, "c ": 1}, "bb": {" c": 4, "c ": 4, " b": 1, "bd": 1, "d ": 1}}
+    single = {"aa": {" ": 8, "a": 3, "b": 3, "c": 1}, "bb": {" ": 10, "c": 4, "b": 1, "d": 1}}
+    every = {*pairs["aa"], *pairs["bb"], *single["aa"], *single["bb"]}
+    totals = {k: sum(pairs[k].values()) + sum(single[k].values()) + 0.5 * len(every) for k in pairs}
+    expected = [np.log((pairs[k].get("b ", 0) + 0.5) / totals[k]) for k in ("aa", "bb")]
+    assert np.allclose(model.word_scores("xb"), expected)
+    expected = [np.mean([np.log((single[k].get(c, 0) + 0.5) / totals[k]) for c in " d "]) for k in ("aa", "bb")]
+    assert np.allclose(model.word_scores("dx"), expected)

@@ -29,6 +29,15 @@ def test_pieces_give_the_ids_of_the_whole_text(name, texts):
     assert encoder.encode(texts) == expected
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_pieces_that_are_part_of_other_pieces(name):
+    words = ["one.", "one", "two;\none.", "x\ntwo;\n\none.", "Ünë!?", "\n", "12,5", ""]
+    texts = [" ".join(words[i:] + words[:i]) for i in range(len(words))] + ["one.  two;", "one. \n two;", " one.\n", "\tone. "]
+    whole = Tokenizer.from_file(tokenizer_file(name))
+    expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert PieceEncoder(tokenizer_file(name)).encode(texts) == expected
+
+
 @cache
 def _encoders(name: str) -> tuple[PieceEncoder, Tokenizer]:
     """An encoder that forgets early, so that old and new pieces mix, and the library's own."""
