@@ -50,5 +50,15 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared work folder and read back.
+
+    Cuts the lineage: later reads survive lost executors and repeat no work.
+    """
+    path = storage.fresh_dir(spark, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def has_table(spark: SparkSession, table_path: str) -> bool:
     return storage.current_version(spark, table_path) is not None

@@ -22,11 +22,13 @@ from civicspark.plans import (
     landing,
     materialize,
     profile,
+    refresh_job,
     repeat_problems,
     report_job,
     requests,
     steps,
     street_names,
+    street_safety,
     street_traffic,
     subtotals,
     traffic,
@@ -102,6 +104,8 @@ CHECKED = {
     "open_requests_daily": (backlog.run_open_requests_daily, backlog.OPEN_REQUESTS_DAILY_SQL),
     "request_subtotals": (subtotals.run_request_subtotals, subtotals.REQUEST_SUBTOTALS_SQL),
     "refresh_changes": (changes.run_refresh_changes, changes.REFRESH_CHANGES_SQL),
+    "refresh_job": (refresh_job.run_refresh_job, refresh_job.REFRESH_JOB_SQL),
+    "street_safety_job": (street_safety.run_street_safety, street_safety.STREET_SAFETY_SQL),
     "street_name_matches": (street_names.run_street_name_matches, street_names.STREET_NAME_MATCHES_SQL),
 }
 
