@@ -7,8 +7,8 @@ the cleaner applied to both pulls together, and applying the same refresh
 twice changes nothing. Refresh rows are validated first, so an invalid row
 can never displace a valid one.
 
-The merged table is written as the next version of the same table folder,
-which replaces the current one for every reader once complete.
+The cleaned table is kept by month of opening, and only the months whose requests
+change are written again (see ``civicspark.plans.refresh_job``).
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.catalog import REQUESTS_SPEC
-from civicspark.plans.cleaning import clean_requests_ctes, deduplicate, valid_rows, write_cleaned
-from civicspark.sources.sinks import read_table as read_versioned
-from civicspark.sources.sinks import write_table
+from civicspark.plans.cleaning import clean_requests_ctes, deduplicate, valid_rows
+from civicspark.plans.refresh_job import REQUESTS_SCHEMA, apply_pull, start_store
+from civicspark.sources.monthly import read_months
 from civicspark.storage import fresh_dir
 from civicspark.tables import read_table
 
@@ -29,20 +29,13 @@ def merge_requests(current: DataFrame, refresh_raw: DataFrame) -> DataFrame:
     return deduplicate(current.unionByName(fresh), REQUESTS_SPEC)
 
 
-def apply_refresh(spark: SparkSession, table_path: str, refresh_raw: DataFrame) -> str:
-    """Merge ``refresh_raw`` into the cleaned requests table at ``table_path``
-    and commit the result as its next version; returns that version's path."""
-    current = read_versioned(spark, table_path)
-    return write_table(merge_requests(current, refresh_raw), table_path, overwrite=True)
-
-
 def run_requests_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ``service_requests`` into a table, merge ``request_refresh`` into
     it, and return the updated table."""
-    path = fresh_dir(spark, "requests-table")
-    write_cleaned(read_table(spark, data_dir, "service_requests"), REQUESTS_SPEC, path)
-    apply_refresh(spark, path, read_table(spark, data_dir, "request_refresh"))
-    return read_versioned(spark, path)
+    store = fresh_dir(spark, "requests-table")
+    start_store(spark, read_table(spark, data_dir, "service_requests"), store)
+    apply_pull(spark, store, read_table(spark, data_dir, "request_refresh"))
+    return read_months(spark, store, "requests", REQUESTS_SCHEMA)
 
 
 # Reference SQL (DuckDB): the request cleaner over both pulls together.

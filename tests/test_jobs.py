@@ -5,10 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from civicspark.catalog import REQUESTS_SPEC
-from civicspark.plans.cleaning import write_cleaned
+from civicspark.plans.refresh_job import REQUESTS_SCHEMA, apply_pull, start_store
 from civicspark.plans.report_job import REPORTS, chosen_datasets, run_report_job
-from civicspark.plans.upsert import apply_refresh
+from civicspark.sources.monthly import read_months
 from civicspark.sources.sinks import read_table as read_versioned
 from civicspark.tables import read_table
 
@@ -19,13 +18,13 @@ def hashes(df):
 
 def test_refresh_merge_is_idempotent(spark, odd_dir, scratch):
     path = f"{scratch}/requests"
-    write_cleaned(read_table(spark, odd_dir, "service_requests"), REQUESTS_SPEC, path)
+    start_store(spark, read_table(spark, odd_dir, "service_requests"), path)
     refresh = read_table(spark, odd_dir, "request_refresh")
-    apply_refresh(spark, path, refresh)
-    once = read_versioned(spark, path)
+    apply_pull(spark, path, refresh)
+    once = read_months(spark, path, "requests", REQUESTS_SCHEMA)
     first = hashes(once)
-    apply_refresh(spark, path, refresh)
-    assert hashes(read_versioned(spark, path)) == first
+    apply_pull(spark, path, refresh)
+    assert hashes(read_months(spark, path, "requests", REQUESTS_SCHEMA)) == first
     keys = once.groupBy("unique_key").count().where("count > 1").count()
     assert keys == 0
 
