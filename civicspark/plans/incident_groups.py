@@ -22,7 +22,7 @@ from civicspark.sources.sinks import written
 
 _COLUMNS = ("unique_key", "created_date", "complaint_type", "latitude", "longitude")
 #: Cubes a clump's neighbours can be away on each axis, and cubes per edge of the blocks in which neighbours are sought.
-_REACH, _BLOCK = 2, 4
+_REACH, _BLOCK = 2, 8
 
 
 def located_requests(raw: DataFrame) -> DataFrame:
