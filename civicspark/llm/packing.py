@@ -240,14 +240,24 @@ def _intervals(fillings: list[Filling]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
-    """One row per piece with its place and the checksum of its ids.
+    """One row per piece with its ids, their checksum and its place."""
+    pieces = token_pieces(spark, docs, tokenizer, end_id, capacity)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity)
+
 
-    The ids themselves are in ``token_pieces``, which can be packed as they are.
+def sequences(placed: DataFrame) -> DataFrame:
+    """The training sequences that the pieces of ``pack_documents`` form, one row each.
+
+    Returns ``sequence_id, length, ids`` and ``pieces``, which tells in order where each piece comes from.
     """
-    pieces = token_pieces(spark, docs, tokenizer, end_id, capacity)
-    return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), capacity)
+    piece = F.struct("offset", "doc_id", "piece", "start", "length", "ids_crc32")
+    return placed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+    )
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens of a lower-casing word tokenizer."""
-    return pack_documents(spark, read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(spark, read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json")).drop("ids")

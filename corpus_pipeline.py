@@ -57,8 +57,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
-    return packing.pack_documents(spark, docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
+    """The training sequences: their token ids, and which piece of which document stands where."""
+    return packing.sequences(packing.pack_documents(spark, docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096))
 
 
 STAGES = [

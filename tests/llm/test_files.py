@@ -82,6 +82,19 @@ def test_packed_pieces_hold_all_tokens_without_gaps(spark, docs, no_docs, rows):
     assert packing.pack_documents(spark, no_docs, tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def test_the_last_stage_returns_sequences_that_hold_the_ids_of_all_documents(spark, docs, no_docs, rows):
+    stage = dict(corpus_pipeline.STAGES)["packing"]
+    found = {}
+    for sequence in stage(spark, docs, "").collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sequence.length == sum(p.length for p in sequence.pieces) <= 4096
+        for p in sequence.pieces:
+            found[p.doc_id, p.start] = ids[p.offset : p.offset + p.length]
+    for doc_id, text, _ in rows:
+        assert sum((found[k] for k in sorted(k for k in found if k[0] == doc_id)), []) == whole_ids("word_bpe_49k.json", text, 1)
+    assert stage(spark, no_docs, "").count() == 0
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), max_size=300))
 def test_blocks_restore_all_ids(ids):
