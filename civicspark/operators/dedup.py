@@ -60,6 +60,11 @@ def _micros(c: Column) -> Column:
     return F.unix_timestamp(c) * F.lit(1_000_000) + F.date_format(c, "SSSSSS").cast("long")
 
 
+def _ordered_names(df: DataFrame, key: str, first: Sequence[tuple[str, str]]) -> list[str]:
+    named = {c for c, _ in first}
+    return [c for c, _ in first] + [c for c in _orderable(df) if c not in named and c != key]
+
+
 def order_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) -> list[Column]:
     """The survivor order of ``survivor_order`` as non-null sortable columns.
 
@@ -69,11 +74,8 @@ def order_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ()) ->
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     direction = dict(first)
-    names = [c for c, _ in first] + [
-        c for c in _orderable(df) if c not in direction and c != key
-    ]
     cols: list[Column] = []
-    for i, name in enumerate(names):
+    for i, name in enumerate(_ordered_names(df, key, first)):
         c, t, desc = F.col(name), types[name], direction.get(name) == "desc"
         if t.startswith("timestamp"):
             value = F.coalesce(_micros(c), F.lit(0).cast("long"))
@@ -98,6 +100,14 @@ def best_per_key(df: DataFrame, key: str, first: Sequence[tuple[str, str]] = ())
 
     ``min`` over a struct of the order key and the row: usable in streaming
     aggregations, where the state keeps only the current best row per key.
+    Text is in the state once: its values are read back from the order key.
     """
-    best = F.min(F.struct(*order_key(df, key, first), F.struct(*df.columns).alias("_row")))
-    return df.groupBy(key).agg(best.alias("_best")).select("_best._row.*")
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    columns = {key: F.col(key)} if key in texts else {}
+    for i, name in enumerate(_ordered_names(df, key, first)):
+        if name in texts:
+            columns[name] = F.when(F.col(f"_best._n{i}") == 0, F.col(f"_best._v{i}"))
+    others = [c for c in df.columns if c not in columns]
+    columns |= {c: F.col(f"_best._c{i}") for i, c in enumerate(others)}
+    best = F.min(F.struct(*order_key(df, key, first), *(F.col(c).alias(f"_c{i}") for i, c in enumerate(others))))
+    return df.groupBy(key).agg(best.alias("_best")).select(*(columns[c].alias(c) for c in df.columns))

@@ -25,14 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from civicspark.catalog import REQUESTS_SPEC
 from civicspark.operators.dedup import best_per_key, keep_one_per_key
 from civicspark.operators.summaries import counts
-from civicspark.plans.cleaning import valid_rows
-from civicspark.streaming.sinks import BatchFolderSink, read_batches
+from civicspark.plans.cleaning import canonical_rows, derive, passes_all, typed_rows
+from civicspark.streaming.sinks import BatchFolderSink, read_reduced
 
 
 def clean_requests_stream(raw: DataFrame) -> DataFrame:
-    """Streaming aggregation of the current cleaned row per request key."""
-    valid = valid_rows(raw, REQUESTS_SPEC)
-    return best_per_key(valid, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor)
+    """Streaming aggregation of the current cleaned row per request key.
+
+    Columns that follow from others are derived after it, so the state doesn't hold them.
+    """
+    valid = canonical_rows(typed_rows(raw, REQUESTS_SPEC, only_valid_text=True).where(passes_all(REQUESTS_SPEC)), REQUESTS_SPEC)
+    return derive(best_per_key(valid, REQUESTS_SPEC.key, REQUESTS_SPEC.survivor), REQUESTS_SPEC)
 
 
 def current_rows(changes: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def change_sink(root: str, compact_every: int = 10) -> BatchFolderSink:
 
 def current_requests(spark: SparkSession, changes_root: str, schema) -> DataFrame:
     """The cleaned requests table from the change folder of the stream."""
-    return current_rows(read_batches(spark, changes_root, schema))
+    return read_reduced(spark, changes_root, schema, current_rows)
 
 
 def borough_counts(spark: SparkSession, changes_root: str, schema) -> DataFrame:

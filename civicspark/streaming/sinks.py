@@ -106,6 +106,14 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return _read(spark, paths, schema)
 
 
+def read_reduced(spark: SparkSession, root: str, schema, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current table of a sink that compacts with ``reduce``. A base without later batches is that table already."""
+    base = latest_base(spark, root)
+    if base and all(i <= base[0] for i, _ in batch_folders(spark, root)):
+        return _read(spark, [base[1]], schema)
+    return reduce(read_batches(spark, root, schema))
+
+
 def read_last_batch(spark: SparkSession, root: str, schema) -> DataFrame:
     """Rows of the latest micro-batch: the whole result of a complete-mode query."""
     folders = batch_folders(spark, root)

@@ -15,7 +15,7 @@ from civicspark.sources.landing import read_landing, land
 from civicspark.streaming import arrival_days, arrivals, totals
 from civicspark.streaming import landing as landing_stream
 from civicspark.streaming import requests as request_streams
-from civicspark.streaming.sinks import BatchFolderSink, batch_folders, latest_base
+from civicspark.streaming.sinks import BatchFolderSink, batch_folders, latest_base, read_reduced
 from civicspark.tables import read_table
 
 
@@ -128,3 +128,23 @@ def test_sink_compaction_and_replays(spark, scratch):
     # Compacting again changes nothing for readers.
     compact(spark, sink.root, spark.createDataFrame([], schema).schema, best, 3)
     assert {r.k: r.v for r in best(read_batches(spark, sink.root, schema)).collect()} == expected
+
+
+def test_a_compacted_table_is_read_without_choosing_rows_again(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "id int, name string")
+    sink = BatchFolderSink(scratch, 2, lambda df: df.groupBy("id").agg(F.min("name").alias("name")))
+    chosen = []
+
+    def choose(df):
+        chosen.append(df)
+        return sink.reduce(df)
+
+    def current():
+        return sorted(map(tuple, read_reduced(spark, scratch, rows.schema, choose).collect()))
+
+    sink.write(rows, 0)
+    assert current() == [(1, "a"), (2, "c")] and len(chosen) == 1
+    sink.write(rows, 1)
+    assert current() == [(1, "a"), (2, "c")] and len(chosen) == 1
+    sink.write(spark.createDataFrame([(2, "b")], rows.schema), 2)
+    assert current() == [(1, "a"), (2, "b")] and len(chosen) == 2
