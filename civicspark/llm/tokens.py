@@ -8,14 +8,32 @@ from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space of the Unicode standard with the text that follows it. Python
 # also counts U+001C to U+001F as white space; the standard doesn't.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
+# Texts that can't simply be parted before each space and line break: three or more white space characters
+# in a row, or two at the end, hold tokens of several. Fields between tabs would become one long piece.
+_SPACE = r"[\s\v\pZ\x1c-\x1f\x{85}]"
+_LONG_SPACE = rf"{_SPACE}{_SPACE}(?:{_SPACE}|$)|\t"
+
 _MARKS = ".,!?;:$&%#*"
 
 
+def _parted(texts: list[str]) -> pa.ListArray:
+    """The pieces of each text."""
+    mark = next(c for c in map(chr, range(0x110000)) if not any(c in t for t in texts))
+    long_space = pc.match_substring_regex(pa.array(texts, pa.large_string()), _LONG_SPACE).to_pylist()
+    marked = [
+        mark.join(_PIECE.findall(t)) if long else t.replace(" ", mark + " ").replace("\n", mark + "\n")
+        for t, long in zip(texts, long_space)
+    ]
+    return pc.split_pattern(pa.array(marked, pa.large_string()), mark)
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces seen before.
 
@@ -23,7 +41,8 @@ class PieceEncoder:
     tokenizers never join a character to white space that follows it, nor a
     letter to a punctuation mark of ``_MARKS`` beside it. So the ids of the
     pieces, in order, are the ids of the text. Most words of a corpus repeat,
-    which makes this several times faster than encoding texts. New words are
+    which makes this several times faster than encoding texts, and a piece that
+    repeats within one call is looked up once. New words are
     encoded together with a comma between them, whose id parts them again.
     Strings of special tokens inside a text become those tokens, as in the library.
 
@@ -58,14 +77,12 @@ class PieceEncoder:
             texts = [self._folded(t) for t in texts]
         if len(self._recent) > self._remember:
             self._older, self._recent = self._recent, {}
-        pieces = [_PIECE.findall(t) for t in texts]
-        found = [list(map(self._recent.get, p)) for p in pieces]
-        gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
-        self._learn({p[i] for p, gap in zip(pieces, gaps) for i in gap})
-        for p, f, gap in zip(pieces, found, gaps):
-            for i in gap:
-                f[i] = self._recent[p[i]]
-        return [b"".join(f) for f in found]
+        pieces = _parted(texts)
+        coded = pieces.flatten().dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn({p for p in different if p not in self._recent})
+        ids = pa.array(map(self._recent.__getitem__, different), pa.large_binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -110,6 +127,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def batches_of(values: list, size: int = 100):
+def batches_of(values: list, size: int = 400):
     """``values`` in slices of at most ``size``."""
     return (values[i : i + size] for i in range(0, len(values), size))

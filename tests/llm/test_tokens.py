@@ -38,6 +38,37 @@ def test_pieces_that_are_part_of_other_pieces(name):
     assert PieceEncoder(tokenizer_file(name)).encode(texts) == expected
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_white_space_in_a_row(name):
+    spaces = [" ", "\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", "\u2028", "\0"]
+    runs = [a + b + c for a in spaces for b in ["", *spaces] for c in ["", *spaces]]
+    texts = [f"one{run}two." for run in runs] + [f"one{run}" for run in runs] + [f"{run}two" for run in runs]
+    whole = Tokenizer.from_file(tokenizer_file(name))
+    expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encoder = PieceEncoder(tokenizer_file(name))
+    assert encoder.encode(texts) == expected
+    assert [encoder.encode([t])[0] for t in texts] == expected
+
+
+class CountedLookups(dict):
+    lookups = 0
+
+    def get(self, *key):
+        self.lookups += 1
+        return super().get(*key)
+
+    def __getitem__(self, key):
+        self.lookups += 1
+        return super().__getitem__(key)
+
+
+def test_repeated_pieces_are_looked_up_once():
+    encoder = PieceEncoder(tokenizer_file(FILES[0]))
+    encoder._recent = CountedLookups()
+    encoder.encode(["one two three" * 500, "one two " * 500])
+    assert 0 < encoder._recent.lookups < 50
+
+
 @cache
 def _encoders(name: str) -> tuple[PieceEncoder, Tokenizer]:
     """An encoder that forgets early, so that old and new pieces mix, and the library's own."""
