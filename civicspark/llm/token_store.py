@@ -37,6 +37,11 @@ BLOCK = 128
 _POWERS = 1 << np.arange(33, dtype=np.uint64)
 
 
+def _holding(width: int) -> np.dtype:
+    """The smallest big-endian type for numbers of ``width`` bits."""
+    return np.dtype(">u1" if width <= 8 else ">u2" if width <= 16 else ">u4")
+
+
 def encode_ids(ids: np.ndarray, percentile: float = 0.9) -> bytes:
     """Token ids (unsigned 32-bit) as patched frame-of-reference blocks."""
     n = len(ids)
@@ -52,8 +57,9 @@ def encode_ids(ids: np.ndarray, percentile: float = 0.9) -> bytes:
     packed = np.empty(int(sizes.sum()), np.uint8)
     for w in np.unique(width[width > 0]).tolist():
         own = np.flatnonzero(width == w)
-        bits = np.unpackbits(above[own].astype(">u4").view(np.uint8).reshape(-1, BLOCK, 4), axis=2)[:, :, 32 - w :]
-        packed[starts[own][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits.reshape(len(own), -1), axis=1)
+        kind = _holding(w)
+        bits = np.unpackbits(above[own].astype(kind).view(np.uint8)).reshape(-1, 8 * kind.itemsize)[:, -w:]
+        packed[starts[own][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits).reshape(len(own), -1)
     parts = (
         np.array([n, len(blocks)], "<u4"), starts.astype("<u4"), low.astype("<u4"), width,
         np.bincount(rows, minlength=len(blocks)).astype(np.uint8), positions.astype(np.uint8),
@@ -80,10 +86,11 @@ def decode_ids(data: bytes) -> np.ndarray:
     ids = np.zeros((blocks, BLOCK), np.uint32)
     for w in np.unique(width[width > 0]).tolist():
         own = np.flatnonzero(width == w)
-        bits = np.unpackbits(packed[starts[own].astype(np.int64)[:, None] + np.arange(w * BLOCK // 8)], axis=1)
-        wide = np.zeros((len(own), BLOCK, 32), np.uint8)
-        wide[:, :, 32 - w :] = bits.reshape(len(own), BLOCK, w)
-        ids[own] = np.packbits(wide, axis=2).view(">u4")[:, :, 0]
+        bits = np.unpackbits(packed[starts[own].astype(np.int64)[:, None] + np.arange(w * BLOCK // 8)])
+        kind = _holding(w)
+        wide = np.zeros((len(own) * BLOCK, 8 * kind.itemsize), np.uint8)
+        wide[:, -w:] = bits.reshape(-1, w)
+        ids[own] = np.packbits(wide).view(kind).reshape(-1, BLOCK)
     rows = np.repeat(np.arange(blocks), exceptions)
     ids[rows, positions] |= high << width[rows].astype(np.uint32)
     return (ids + low[:, None]).ravel()[:n].astype("<u4")

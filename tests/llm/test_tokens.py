@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from civicspark.llm.tokens import PieceEncoder, tokenizer_file
+from civicspark.llm.tokens import PieceEncoder, batches_of, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 #: Made-up text with what splits words in unusual places.
@@ -50,6 +50,26 @@ def test_white_space_in_a_row(name):
     assert [encoder.encode([t])[0] for t in texts] == expected
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_white_space_before_a_special_token(name):
+    texts = ["one\n\n<|endoftext|>two", "one  <|endoftext|>  two", "one \n<|endoftext|>\n\n"]
+    whole = Tokenizer.from_file(tokenizer_file(name))
+    expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert PieceEncoder(tokenizer_file(name)).encode(texts) == expected
+
+
+def test_a_word_and_the_marks_after_it_are_remembered_apart():
+    encoder = PieceEncoder(tokenizer_file(FILES[0]))
+    encoder.encode([" one, one. one; one... two, two."])
+    assert set(encoder._recent) == {"", " one", " two", ",", ".", ";", "..."}
+
+
+def test_batches_hold_every_row_once_and_end_by_length():
+    rows = [(0, "abc"), (1, None), (2, "de"), (3, "f" * 9), (4, ""), (5, "g")]
+    assert list(batches_of(rows, 5)) == [rows[:3], rows[3:4], rows[4:]]
+    assert list(batches_of([], 5)) == []
+
+
 class CountedLookups(dict):
     lookups = 0
 
